@@ -154,7 +154,7 @@ def mart_day(spark: SparkSession, tables_dir: str, run_date: str = DEFAULT_ARCHI
     return lake.read_mart(spark, root, [run_date]).select(*MART.fieldNames())
 
 
-def warehouse_rows(mart: DataFrame) -> DataFrame:
+def warehouse_rows(mart: DataFrame, *keep: str) -> DataFrame:
     """Mart rows under the warehouse's declared names and types; DATETIME is null."""
     return mart.select(
         F.col("coordinate_x").alias("COORDINATE_X"),
@@ -165,6 +165,7 @@ def warehouse_rows(mart: DataFrame) -> DataFrame:
         F.col("average_measurement").alias("AVERAGE_MEASUREMENT"),
         F.col("phenomenon_id").alias("PHENOMENON_ID"),
         F.col("station_id").alias("STATION_ID"),
+        *keep,
     )
 
 
