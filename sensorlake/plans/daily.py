@@ -224,11 +224,14 @@ def clean_rebuild_from_raw(spark: SparkSession, tables_dir: str,
     failed_days = sorted(r[0] for r in failed.collect())
     if failed_days:
         log.warning("clean rebuild: %d dates failed: %s", len(failed_days), failed_days)
+    # dates that yield clean rows: a current document with a non-empty value list
+    rebuilt = sorted(r[0] for r in good.where(
+        F.size("doc.properties.timeseries.values") > 0).select(
+        "doc.properties.date").distinct().collect())
     lake.write_clean_days(clean_ops.clean_rows(good), root)
-    rebuilt = good.select("run_date").distinct()
-    clean = lake.read_clean(spark, root)
-    return clean.join(F.broadcast(rebuilt), clean["date"] == rebuilt["run_date"], "left_semi"
-                      ).select(*CLEAN.fieldNames())
+    if not rebuilt:
+        return spark.createDataFrame([], CLEAN)
+    return lake.read_clean(spark, root, rebuilt)
 
 
 def raw_archive_current_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
