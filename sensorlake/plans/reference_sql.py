@@ -561,3 +561,55 @@ diff AS (
 )
 SELECT * FROM diff WHERE len(added) > 0 OR len(removed) > 0
 """
+
+_CURRENT_POSITIONS = f"""
+{_DAILY_POSITIONS},
+pos AS (
+  SELECT station_id, x, y FROM daily
+  QUALIFY row_number() OVER (PARTITION BY station_id ORDER BY listed_on DESC) = 1
+)
+"""
+
+STATION_NEAREST_NEIGHBORS_SQL = f"""
+WITH {_CURRENT_POSITIONS},
+p AS (SELECT * FROM pos WHERE x IS NOT NULL AND y IS NOT NULL),
+d AS (
+  SELECT a.station_id, b.station_id AS neighbor_id,
+         {_HAVERSINE.format(lon1="a.x", lat1="a.y", lon2="b.x", lat2="b.y")} AS distance_km
+  FROM p a JOIN p b ON a.station_id <> b.station_id
+)
+SELECT station_id,
+       row_number() OVER (PARTITION BY station_id ORDER BY distance_km, neighbor_id)::INTEGER
+         AS rank,
+       neighbor_id, distance_km
+FROM d QUALIFY rank <= 3
+"""
+
+SPATIAL_IDW_ESTIMATE_SQL = f"""
+WITH {_SAMPLES}, {_CURRENT_POSITIONS},
+m AS (
+  SELECT run_date, phenomenon_id, station_id, avg(value) AS mean_value
+  FROM samples WHERE ok GROUP BY ALL
+),
+mp AS (
+  SELECT m.*, p.x, p.y FROM m JOIN pos p USING (station_id)
+  WHERE p.x IS NOT NULL AND p.y IS NOT NULL
+),
+pairs AS (
+  SELECT a.run_date, a.phenomenon_id, a.station_id, b.mean_value AS nb,
+         {_HAVERSINE.format(lon1="a.x", lat1="a.y", lon2="b.x", lat2="b.y")} AS d
+  FROM mp a JOIN mp b ON a.run_date = b.run_date AND a.phenomenon_id = b.phenomenon_id
+                      AND a.station_id <> b.station_id
+),
+agg AS (
+  SELECT run_date, phenomenon_id, station_id, count(*) AS n,
+         count(*) FILTER (WHERE d = 0) AS n0,
+         avg(nb) FILTER (WHERE d = 0) AS zero_mean,
+         sum(nb / (d * d)) FILTER (WHERE d > 0) / sum(1 / (d * d)) FILTER (WHERE d > 0) AS idw
+  FROM pairs WHERE d <= 50 GROUP BY ALL
+)
+SELECT mp.run_date, mp.station_id, mp.phenomenon_id, mp.mean_value AS observed,
+       CASE WHEN agg.n0 > 0 THEN agg.zero_mean ELSE agg.idw END AS estimate,
+       coalesce(agg.n, 0) AS n_neighbors
+FROM mp LEFT JOIN agg USING (run_date, phenomenon_id, station_id)
+"""

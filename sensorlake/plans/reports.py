@@ -303,3 +303,40 @@ def station_phenomenon_coverage(spark, tables_dir) -> DataFrame:
 
 def series_listing_changes(spark, tables_dir) -> DataFrame:
     return stations.series_listing_changes(_tables(spark, tables_dir).station_details)
+
+
+# ---- spatial -------------------------------------------------------------------------
+
+def station_nearest_neighbors(spark, tables_dir, k: int = 3) -> DataFrame:
+    """For every station, its ``k`` nearest other stations by great-circle distance."""
+    from sensorlake.operators.spatial import nearest_neighbors
+    pos = stations.current_positions(_tables(spark, tables_dir).station_catalog)
+    nn = nearest_neighbors(pos.withColumnRenamed("station_id", "id"), k)
+    return nn.select(F.col("id").alias("station_id"), "rank", "neighbor_id", "distance_km")
+
+
+def spatial_idw_estimate(spark, tables_dir, radius_km: float = 50.0) -> DataFrame:
+    """Each station's daily mean next to an inverse-distance estimate from its neighbours."""
+    from sensorlake.operators.spatial import idw_estimates
+    t = _tables(spark, tables_dir)
+    means = measures.station_daily_means(station_samples(t.series_fetches, t.station_details))
+    return idw_estimates(means, stations.current_positions(t.station_catalog), radius_km)
+
+
+def pollution_episode_components(spark, tables_dir, phenomenon_id: int = 5,
+                                 threshold: float = 50.0, radius_km: float = 25.0) -> DataFrame:
+    """Stations exceeding a threshold on the same day, grouped into connected episodes."""
+    from sensorlake.operators.spatial import connected_components, pairs_within
+    t = _tables(spark, tables_dir)
+    means = measures.station_daily_means(station_samples(t.series_fetches, t.station_details))
+    exceed = (means.where((F.col("phenomenon_id") == phenomenon_id)
+                          & (F.col("mean_value") > threshold))
+              .join(stations.current_positions(t.station_catalog), "station_id")
+              .select("run_date", F.col("station_id").alias("id"), "x", "y"))
+    links = pairs_within(exceed, exceed, radius_km, keys=("run_date",)).select(
+        "run_date", F.col("l_id").alias("src"), F.col("r_id").alias("dst"))
+    labels = connected_components(exceed.select("run_date", "id"), links, "run_date")
+    sizes = labels.groupBy("run_date", "label").agg(F.count(F.lit(1)).alias("episode_size"))
+    return labels.join(sizes, ["run_date", "label"]).select(
+        "run_date", F.col("id").alias("station_id"), F.col("label").alias("episode_id"),
+        "episode_size")
