@@ -340,3 +340,44 @@ def pollution_episode_components(spark, tables_dir, phenomenon_id: int = 5,
     return labels.join(sizes, ["run_date", "label"]).select(
         "run_date", F.col("id").alias("station_id"), F.col("label").alias("episode_id"),
         "episode_size")
+
+
+# ---- models --------------------------------------------------------------------------
+
+# Reviews before 2024-04-16 00:00 UTC train the classifier; later ones test it.
+CLASSIFIER_CUTOFF_MS = 1_713_225_600_000
+
+
+def next_day_avg_forecast(spark, tables_dir, first_day: str = "2024-03-08",
+                          last_day: str = "2024-04-30") -> DataFrame:
+    """Forecast each station's next-day mean of each phenomenon from earlier days."""
+    from sensorlake.operators.models import next_day_forecast
+    stats = measures.station_daily_stats(_samples(spark, tables_dir))
+    return next_day_forecast(stats.select("run_date", "station_id", "phenomenon_id",
+                                          "mean_value"), first_day, last_day)
+
+
+def station_profile_clustering(spark, tables_dir, phenomenon_id: int = 5,
+                               k: int = 4) -> DataFrame:
+    """Cluster stations by their average daily cycle of a pollutant."""
+    from sensorlake.operators.models import profile_clusters
+    return profile_clusters(_samples(spark, tables_dir), phenomenon_id, k)
+
+
+def invalid_sample_classifier(spark, tables_dir, lake_root: str | None = None) -> DataFrame:
+    """Score every valid sample with the probability that a reviewer rejects it.
+
+    The model is trained on reviews before 2024-04-16, evaluated on later
+    ones (the area under the ROC curve is logged and stored beside the
+    model) and kept under ``{lake}/models/invalid_sample``.
+    """
+    from sensorlake.operators.models import invalid_sample_scores
+    from sensorlake.plans.daily import _lake_root
+    root = _lake_root(spark, lake_root)
+    t = _tables(spark, tables_dir)
+    samples = reply_samples(latest_replies(t.series_fetches), dedup=True)
+    scored, auc = invalid_sample_scores(samples, t.validation_flags, CLASSIFIER_CUTOFF_MS,
+                                        f"{root}/models/invalid_sample")
+    spark.createDataFrame([(float(auc),)], "held_out_auc double").write.mode("overwrite").json(
+        f"{root}/models/invalid_sample_metrics")
+    return scored
