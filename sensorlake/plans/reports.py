@@ -381,3 +381,18 @@ def invalid_sample_classifier(spark, tables_dir, lake_root: str | None = None) -
     spark.createDataFrame([(float(auc),)], "held_out_auc double").write.mode("overwrite").json(
         f"{root}/models/invalid_sample_metrics")
     return scored
+
+
+def missing_value_imputation_model(spark, tables_dir, radius_km: float = 25.0) -> DataFrame:
+    """Estimates for every missing or invalid hourly value of the latest replies."""
+    from sensorlake.operators.common import is_valid_value
+    from sensorlake.operators.models import hourly_slots, impute_missing_hours
+    from sensorlake.operators.spatial import pairs_within
+    t = _tables(spark, tables_dir)
+    replies = latest_replies(t.series_fetches).where(F.col("values").isNotNull())
+    samples = station_samples(t.series_fetches, t.station_details, dedup=True).where(
+        is_valid_value(F.col("value")))
+    pos = stations.current_positions(t.station_catalog).withColumnRenamed("station_id", "id")
+    pairs = pairs_within(pos, pos, radius_km).select(
+        F.col("l_id").alias("station_id"), F.col("r_id").alias("neighbor_id"))
+    return impute_missing_hours(hourly_slots(replies), samples, pairs)
