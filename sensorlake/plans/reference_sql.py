@@ -613,3 +613,279 @@ SELECT mp.run_date, mp.station_id, mp.phenomenon_id, mp.mean_value AS observed,
        coalesce(agg.n, 0) AS n_neighbors
 FROM mp LEFT JOIN agg USING (run_date, phenomenon_id, station_id)
 """
+
+# Current archive versions, parsed; a date fails when any current body of it
+# does not parse.
+_ARCHIVE = """
+cur AS (
+  SELECT * FROM raw_documents
+  QUALIFY row_number() OVER (PARTITION BY doc_key ORDER BY landed_at DESC, version_id DESC) = 1
+),
+parsed AS (
+  SELECT doc_key, substr(doc_key, 1, 10) AS key_date, try(json(body)) AS j FROM cur
+),
+failed AS (
+  SELECT key_date FROM parsed GROUP BY key_date HAVING bool_or(j IS NULL)
+),
+good AS (
+  SELECT * FROM parsed WHERE key_date NOT IN (SELECT key_date FROM failed)
+),
+elements AS (
+  SELECT doc_key, key_date, j,
+         unnest(json_extract(j, '$.properties.timeseries.values[*]')) AS v
+  FROM good
+),
+clean AS (
+  SELECT TRY_CAST(json_extract_string(j, '$.geometry.coordinates[0]') AS DOUBLE) AS coordinate_x,
+         TRY_CAST(json_extract_string(j, '$.geometry.coordinates[1]') AS DOUBLE) AS coordinate_y,
+         TRY_CAST(json_extract_string(j, '$.geometry.coordinates[2]') AS DOUBLE) AS coordinate_z,
+         json_extract_string(j, '$.properties.date') AS date,
+         TRY_CAST(trim(json_extract_string(j, '$.properties.id')) AS BIGINT) AS station_id,
+         json_extract_string(j, '$.properties.label') AS station_label,
+         json_extract_string(j, '$.properties.timeseries.service.id') AS service_id,
+         json_extract_string(j, '$.properties.timeseries.service.label') AS service_label,
+         json_extract_string(j, '$.properties.timeseries.offering.id') AS offering_id,
+         json_extract_string(j, '$.properties.timeseries.offering.label') AS offering_label,
+         json_extract_string(j, '$.properties.timeseries.feature.id') AS feature_id,
+         json_extract_string(j, '$.properties.timeseries.feature.label') AS feature_label,
+         json_extract_string(j, '$.properties.timeseries.procedure.id') AS procedure_id,
+         json_extract_string(j, '$.properties.timeseries.procedure.label') AS procedure_label,
+         TRY_CAST(trim(json_extract_string(j, '$.properties.timeseries.phenomenon.id')) AS BIGINT)
+           AS phenomenon_id,
+         json_extract_string(j, '$.properties.timeseries.phenomenon.label') AS phenomenon_label,
+         json_extract_string(j, '$.properties.timeseries.category.id') AS category_id,
+         json_extract_string(j, '$.properties.timeseries.category.label') AS category_label,
+         epoch_ms(CAST(json_extract(v, '$.timestamp') AS BIGINT)) AS datetime,
+         TRY_CAST(json_extract_string(v, '$.value') AS DOUBLE) AS measurement_value,
+         CAST(json_extract(v, '$.timestamp') AS BIGINT) AS measurement_timestamp,
+         key_date
+  FROM elements
+)
+"""
+
+_ARCHIVE_DATE = "2024-02-26"
+
+CLEAN_REBUILD_FROM_RAW_SQL = f"""
+WITH {_ARCHIVE}
+SELECT * EXCLUDE (key_date) FROM clean
+"""
+
+CLEAN_DAY_SQL = f"""
+WITH {_ARCHIVE}
+SELECT * EXCLUDE (key_date) FROM clean WHERE key_date = '{_ARCHIVE_DATE}'
+"""
+
+STATION_DAILY_AVG_SQL = f"""
+WITH {_ARCHIVE}
+SELECT date, phenomenon_id, phenomenon_label, coordinate_x, coordinate_y, station_label,
+       station_id, avg(measurement_value) AS average_measurement
+FROM clean GROUP BY ALL
+"""
+
+MART_DAY_SQL = f"""
+WITH {_ARCHIVE}
+SELECT phenomenon_id, phenomenon_label, coordinate_x, coordinate_y, station_label,
+       station_id, avg(measurement_value) AS average_measurement
+FROM clean WHERE key_date = '{_ARCHIVE_DATE}' GROUP BY ALL
+"""
+
+EGRESS_DAY_SQL = f"""
+WITH {_ARCHIVE}
+SELECT coordinate_x AS COORDINATE_X, coordinate_y AS COORDINATE_Y,
+       station_label AS STATION_LABEL, phenomenon_label AS PHENOMENON_LABEL,
+       CAST(NULL AS TIMESTAMP) AS DATETIME, avg(measurement_value) AS AVERAGE_MEASUREMENT,
+       phenomenon_id AS PHENOMENON_ID, station_id AS STATION_ID
+FROM clean WHERE key_date = '{_ARCHIVE_DATE}'
+GROUP BY coordinate_x, coordinate_y, station_label, phenomenon_label, phenomenon_id, station_id
+"""
+
+RAW_DOCUMENT_VALIDATION_SQL = """
+WITH cur AS (
+  SELECT * FROM raw_documents
+  QUALIFY row_number() OVER (PARTITION BY doc_key ORDER BY landed_at DESC, version_id DESC) = 1
+),
+p AS (SELECT doc_key, version_id, try(json(body)) AS j FROM cur),
+r AS (
+  SELECT doc_key, version_id,
+         CASE WHEN j IS NULL THEN 'unparsable'
+              WHEN json_extract_string(j, '$.properties.id') IS NULL
+                OR json_extract_string(j, '$.properties.date') IS NULL
+                OR json_extract_string(j, '$.properties.timeseries.phenomenon.id') IS NULL
+                THEN 'missing_field'
+              WHEN json_extract_string(j, '$.properties.date') <> substr(doc_key, 1, 10)
+                THEN 'date_mismatch'
+              WHEN NOT regexp_full_match(trim(json_extract_string(j, '$.properties.id')),
+                                         '[+-]?[0-9]+') THEN 'bad_id' END AS reason
+  FROM p
+)
+SELECT doc_key, version_id, reason IS NULL AS valid, reason FROM r
+"""
+
+# The ingest walk over every listed day, with each walked series' latest reply.
+_WALK_ALL = """
+entries_all AS (
+  SELECT * FROM station_catalog
+  QUALIFY row_number() OVER (PARTITION BY listed_on, list_pos ORDER BY station_id) = 1
+),
+rec_all AS (
+  SELECT * FROM station_details
+  QUALIFY row_number() OVER (PARTITION BY station_id, fetched_on, page
+                             ORDER BY fetched_at DESC) = 1
+),
+rs_all AS (
+  SELECT station_id, fetched_on, page, station_label, geometry, unnest(timeseries) AS ts,
+         generate_subscripts(timeseries, 1) AS pos
+  FROM rec_all
+),
+ser_all AS (
+  SELECT *, row_number() OVER (PARTITION BY station_id, fetched_on ORDER BY page, pos) - 1
+              AS series_pos
+  FROM rs_all
+),
+replies_all AS (
+  SELECT * FROM series_fetches
+  QUALIFY row_number() OVER (PARTITION BY series_id, run_date ORDER BY fetched_at DESC) = 1
+),
+walked AS (
+  SELECT e.listed_on, e.list_pos, s.station_id, s.station_label, s.geometry, s.ts,
+         s.series_pos, s.ts.series_id AS series_id,
+         concat(strftime(e.listed_on, '%Y-%m-%d'), '/', s.ts.feature.id, '/',
+                s.ts.category.id, '.json') AS doc_key,
+         r.status, r.values, (r.series_id IS NOT NULL AND r.values IS NOT NULL) AS ok,
+         date_diff('day', DATE '1970-01-01', e.listed_on)::BIGINT * 86400000 AS hi
+  FROM entries_all e
+  JOIN ser_all s ON s.station_id = e.station_id AND s.fetched_on = e.listed_on
+  LEFT JOIN replies_all r ON r.series_id = TRY_CAST(trim(s.ts.series_id) AS BIGINT)
+                         AND r.run_date = e.listed_on
+)
+"""
+
+SERIES_WITHOUT_FETCH_SQL = f"""
+WITH {_WALK_ALL}
+SELECT DISTINCT listed_on AS run_date, station_id, series_id,
+       CASE WHEN status IS NULL THEN 'no_reply' ELSE 'failed_reply' END AS reason,
+       status AS last_status
+FROM walked WHERE NOT ok
+"""
+
+KEY_COLLISION_REPORT_SQL = f"""
+WITH {_WALK_ALL},
+counted AS (
+  SELECT *, CASE WHEN ok THEN len(list_filter(values, lambda x: x.timestamp
+                                               BETWEEN hi - 82800000 AND hi)) ELSE 0 END AS n
+  FROM walked
+),
+win AS (
+  SELECT doc_key, series_id AS winner FROM counted
+  QUALIFY row_number() OVER (PARTITION BY doc_key ORDER BY list_pos DESC, series_pos DESC) = 1
+),
+shared AS (
+  SELECT listed_on, doc_key FROM counted GROUP BY ALL HAVING count(DISTINCT series_id) >= 2
+),
+losers AS (
+  SELECT c.doc_key, c.series_id, max(c.n) AS n
+  FROM counted c JOIN win w USING (doc_key) WHERE c.series_id <> w.winner GROUP BY ALL
+)
+SELECT s.listed_on AS run_date, s.doc_key, w.winner AS winner_series_id,
+       list_sort(list(l.series_id)) AS lost_series, sum(l.n) AS lost_samples
+FROM shared s JOIN win w USING (doc_key) JOIN losers l USING (doc_key)
+GROUP BY s.listed_on, s.doc_key, w.winner
+"""
+
+_RANGE_DOCS = """
+docs AS (
+  SELECT * FROM walked
+  WHERE listed_on BETWEEN DATE '{first}' AND DATE '{last}'
+    AND listed_on NOT IN (SELECT listed_on FROM walked WHERE NOT ok)
+  QUALIFY row_number() OVER (PARTITION BY doc_key ORDER BY list_pos DESC, series_pos DESC) = 1
+),
+published AS (
+  SELECT strftime(listed_on, '%Y-%m-%d') AS date,
+         geometry.coordinates[1] AS COORDINATE_X, geometry.coordinates[2] AS COORDINATE_Y,
+         station_label AS STATION_LABEL, ts.phenomenon.label AS PHENOMENON_LABEL,
+         CAST(NULL AS TIMESTAMP) AS DATETIME, avg(e.value) AS AVERAGE_MEASUREMENT,
+         TRY_CAST(trim(ts.phenomenon.id) AS BIGINT) AS PHENOMENON_ID, station_id AS STATION_ID
+  FROM (SELECT *, unnest(list_filter(values, lambda x: x.timestamp BETWEEN hi - 82800000 AND hi))
+                    AS e
+        FROM docs)
+  GROUP BY 1, 2, 3, 4, 5, 8, 9
+)
+"""
+
+DAILY_RANGE_RUN_SQL = f"""
+WITH {_WALK_ALL}, {_RANGE_DOCS.format(first="2024-03-01", last="2024-04-30")}
+SELECT * FROM published
+"""
+
+RANGE_RUN_RESUME_SQL = DAILY_RANGE_RUN_SQL
+
+INGEST_DAY_SQL = f"""
+WITH {_WALK_ALL},
+docs AS (
+  SELECT * FROM walked WHERE listed_on = DATE '{_RUN_DATE}'
+  QUALIFY row_number() OVER (PARTITION BY doc_key ORDER BY list_pos DESC, series_pos DESC) = 1
+)
+SELECT doc_key, '{_RUN_DATE}' AS date, CAST(station_id AS VARCHAR) AS station_id, station_label,
+       geometry.coordinates AS coordinates, series_id, ts.service AS service,
+       ts.offering AS offering, ts.feature AS feature, ts.procedure AS procedure,
+       ts.phenomenon AS phenomenon, ts.category AS category,
+       list_filter(values, lambda x: x.timestamp BETWEEN hi - 82800000 AND hi) AS values
+FROM docs
+"""
+
+WAREHOUSE_MERGE_DAILY_SQL = f"""
+WITH {_WALK_ALL}, {_RANGE_DOCS.format(first="2024-03-01", last="2024-04-30")},
+source AS (
+  SELECT CAST(date AS DATE) AS date, STATION_ID AS station_id, PHENOMENON_ID AS phenomenon_id,
+         STATION_LABEL AS station_label, PHENOMENON_LABEL AS phenomenon_label,
+         COORDINATE_X AS coordinate_x, COORDINATE_Y AS coordinate_y,
+         AVERAGE_MEASUREMENT AS average_measurement,
+         TIMESTAMP '2024-05-01 00:00:00' AS loaded_at
+  FROM published
+),
+target AS (
+  SELECT date, station_id, phenomenon_id, station_label, phenomenon_label, coordinate_x,
+         coordinate_y, average_measurement, loaded_at
+  FROM published_daily_avg
+  QUALIFY row_number() OVER (PARTITION BY date, station_id, phenomenon_id, station_label,
+                             phenomenon_label, coordinate_x, coordinate_y
+                             ORDER BY loaded_at DESC) = 1
+)
+SELECT * FROM target t WHERE NOT EXISTS (
+  SELECT 1 FROM source s
+  WHERE s.date IS NOT DISTINCT FROM t.date AND s.station_id IS NOT DISTINCT FROM t.station_id
+    AND s.phenomenon_id IS NOT DISTINCT FROM t.phenomenon_id
+    AND s.station_label IS NOT DISTINCT FROM t.station_label
+    AND s.phenomenon_label IS NOT DISTINCT FROM t.phenomenon_label
+    AND s.coordinate_x IS NOT DISTINCT FROM t.coordinate_x
+    AND s.coordinate_y IS NOT DISTINCT FROM t.coordinate_y)
+UNION ALL
+SELECT * FROM source
+"""
+
+PUBLISHED_VS_RECOMPUTED_DIFF_SQL = f"""
+WITH {_SAMPLES},
+pub AS (
+  SELECT date, station_id, phenomenon_id, average_measurement AS published_avg
+  FROM published_daily_avg WHERE date BETWEEN DATE '2024-03-01' AND DATE '2024-04-30'
+  QUALIFY row_number() OVER (PARTITION BY date, station_id, phenomenon_id
+                             ORDER BY loaded_at DESC) = 1
+),
+rec AS (
+  SELECT run_date AS date, station_id, phenomenon_id,
+         avg(value) FILTER (WHERE ok) AS recomputed_avg
+  FROM samples WHERE run_date BETWEEN DATE '2024-03-01' AND DATE '2024-04-30'
+  GROUP BY ALL
+)
+SELECT coalesce(p.date, r.date) AS date, coalesce(p.station_id, r.station_id) AS station_id,
+       coalesce(p.phenomenon_id, r.phenomenon_id) AS phenomenon_id,
+       p.published_avg, r.recomputed_avg,
+       CASE WHEN p.date IS NULL THEN 'missing_published'
+            WHEN r.date IS NULL THEN 'missing_recomputed'
+            WHEN p.published_avg IS NULL AND r.recomputed_avg IS NULL THEN 'match'
+            WHEN abs(p.published_avg - r.recomputed_avg)
+                 <= 1e-6 * greatest(1.0, abs(r.recomputed_avg)) THEN 'match'
+            ELSE 'differs' END AS status
+FROM pub p FULL OUTER JOIN rec r
+  ON p.date = r.date AND p.station_id = r.station_id AND p.phenomenon_id = r.phenomenon_id
+"""
