@@ -37,17 +37,20 @@ def in_window(values: Column, run_date: Column, end_ms: int | None = None,
 def last_per_timestamp(values: Column) -> Column:
     """One element per timestamp: the later one in reply order wins.
 
-    Done inside the row (sort by timestamp, later position first, keep the
-    first of each timestamp), so it needs no shuffle.  The result is in
-    timestamp order.
+    Done inside the row, so it needs no shuffle: the elements are sorted by
+    timestamp with later positions first, zipped with the previous element's
+    timestamp, and the first element of each timestamp is kept.  Cost is a
+    sort of the reply's elements.  The result is in timestamp order.
     """
     tagged = F.transform(values, lambda s, i: F.struct(
-        s["timestamp"].alias("timestamp"), (-i).alias("_order"), s["value"].alias("value")))
+        s["timestamp"].alias("timestamp"), (-i).alias("order"), s["value"].alias("value")))
     ordered = F.array_sort(tagged)
-    kept = F.filter(ordered, lambda s, i: (i == 0) | (
-        F.get(ordered, i - 1)["timestamp"] != s["timestamp"]))
-    return F.transform(kept, lambda s: F.struct(s["timestamp"].alias("timestamp"),
-                                                s["value"].alias("value")))
+    stamps = F.transform(ordered, lambda s: s["timestamp"])
+    previous = F.slice(F.concat(F.array(F.lit(None).cast("bigint")), stamps), 1, F.size(stamps))
+    pairs = F.arrays_zip(ordered.alias("cur"), previous.alias("prev"))
+    kept = F.filter(pairs, lambda z: z["prev"].isNull() | (z["prev"] != z["cur"]["timestamp"]))
+    return F.transform(kept, lambda z: F.struct(z["cur"]["timestamp"].alias("timestamp"),
+                                                z["cur"]["value"].alias("value")))
 
 
 def reply_samples(replies: DataFrame, dedup: bool = False, end_ms: int | None = None,

@@ -141,3 +141,15 @@ def test_forecast_beats_persistence(spark, data_dir):
     r = ev.agg(F.avg(F.abs(F.col("forecast") - F.col("mean_value"))).alias("model"),
                F.avg(F.abs(F.col("prev") - F.col("mean_value"))).alias("persist")).first()
     assert r.model <= 0.9 * r.persist
+
+
+def test_last_per_timestamp_keeps_later_element(spark):
+    from pyspark.sql import functions as F
+    from sensorlake.operators.replies import last_per_timestamp
+    # made-up sample lists: repeated times, a null value, an empty and a null list
+    df = spark.createDataFrame(
+        [([(1, 1.0), (2, 2.0), (1, 3.0), (3, None), (2, 5.0)],), ([],), (None,)],
+        "values array<struct<timestamp:bigint,value:double>>")
+    got = [r[0] for r in df.select(last_per_timestamp(F.col("values")).alias("v")).collect()]
+    assert [tuple(x) for x in got[0]] == [(1, 3.0), (2, 5.0), (3, None)]
+    assert got[1] == [] and got[2] is None
