@@ -3,13 +3,14 @@ orphans and rule-based quarantine of samples."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.functions.text import id_as_long
 from sensorlake.functions.time import DAY_MS, HOUR_MS, is_whole_hour
 from sensorlake.operators.common import is_valid_value, latest_by
 from sensorlake.operators.replies import in_window, latest_replies
+from sensorlake.operators.sequences import running_sum, with_previous
 
 EXPECTED_HOURLY_SAMPLES = 24
 
@@ -131,20 +132,20 @@ def sample_validation(samples: DataFrame) -> DataFrame:
     return samples.withColumn("reason", reason).withColumn("accepted", reason.isNull())
 
 
-def _series_order():
-    return Window.partitionBy("series_id").orderBy("sample_ts")
-
-
 def stuck_sensor_runs(samples: DataFrame, min_length: int = 6) -> DataFrame:
-    """Runs of at least ``min_length`` hourly samples with exactly the same value."""
-    w = _series_order()
-    prev_ts, prev_v = F.lag("sample_ts").over(w), F.lag("value").over(w)
-    cont = (F.col("sample_ts") - prev_ts == HOUR_MS) & (F.col("value") == prev_v)
-    runs = (
-        samples.where(is_valid_value(F.col("value")))
-        .withColumn("_new", F.when(cont, 0).otherwise(1))
-        .withColumn("_run", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    )
+    """Runs of at least ``min_length`` hourly samples with exactly the same value.
+
+    A run starts at every valid sample that is not exactly one hour after
+    an equal previous valid sample; run ids are running counts of starts.
+    Both steps partition by series and day (see ``sequences``).
+    """
+    valid = samples.where(is_valid_value(F.col("value"))).select("series_id", "sample_ts",
+                                                                 "value")
+    prev = with_previous(valid, "series_id", "sample_ts", ["value"])
+    cont = ((F.col("sample_ts") - F.col("prev_sample_ts") == HOUR_MS)
+            & (F.col("value") == F.col("prev_value")))
+    starts = prev.withColumn("_new", F.when(cont, 0).otherwise(1))
+    runs = running_sum(starts, "series_id", "sample_ts", "_new", "_run")
     return (
         runs.groupBy("series_id", "_run").agg(
             F.min("sample_ts").alias("run_start"), F.max("sample_ts").alias("run_end"),
@@ -162,11 +163,11 @@ def gap_islands(samples: DataFrame) -> DataFrame:
     """
     hours = (samples.where(is_valid_value(F.col("value")) & is_whole_hour(F.col("sample_ts")))
              .select("series_id", "sample_ts").distinct())
-    prev = F.lag("sample_ts").over(_series_order())
+    prev = with_previous(hours, "series_id", "sample_ts")
     return (
-        hours.withColumn("_prev", prev)
-        .where(F.col("sample_ts") - F.col("_prev") > HOUR_MS)
-        .select("series_id", (F.col("_prev") + HOUR_MS).alias("gap_start"),
+        prev.where(F.col("sample_ts") - F.col("prev_sample_ts") > HOUR_MS)
+        .select("series_id", (F.col("prev_sample_ts") + HOUR_MS).alias("gap_start"),
                 (F.col("sample_ts") - HOUR_MS).alias("gap_end"),
-                ((F.col("sample_ts") - F.col("_prev")) / HOUR_MS - 1).cast("bigint").alias("hours"))
+                ((F.col("sample_ts") - F.col("prev_sample_ts")) / HOUR_MS - 1).cast("bigint")
+                .alias("hours"))
     )

@@ -3,51 +3,48 @@ as-of lookups and robust daily means."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.functions.time import DAY_MS, HOUR_MS, is_whole_hour
 from sensorlake.operators.common import is_valid_value, latest_by
 from sensorlake.operators.replies import in_window, last_per_timestamp
-
-
-def _series_time():
-    return Window.partitionBy("series_id").orderBy("sample_ts")
+from sensorlake.operators.sequences import trailing_window, with_previous
 
 
 def rolling_24h_mean(samples: DataFrame) -> DataFrame:
     """Mean of the series' valid values timed in (t - 24h, t], at every sample t.
 
-    A range frame over time, so missing hours shrink the window.
+    A range over time, so missing hours shrink the window.  Partitions hold
+    at most two days of one series.
     """
-    w = _series_time().rangeBetween(-(DAY_MS - 1), 0)
     ok = F.when(is_valid_value(F.col("value")), F.col("value"))
-    return samples.select(
-        "series_id", "sample_ts",
-        F.count(ok).over(w).alias("n_in_window"),
-        F.avg(ok).over(w).alias("rolling_mean"),
-    )
+    out = trailing_window(samples.select("series_id", "sample_ts", "value"), "series_id",
+                          "sample_ts", DAY_MS,
+                          {"n_in_window": F.count(ok), "rolling_mean": F.avg(ok)})
+    return out.select("series_id", "sample_ts", "n_in_window", "rolling_mean")
 
 
 def consecutive_sample_delta(samples: DataFrame) -> DataFrame:
     """Time gap and value change from each sample's predecessor in the same series."""
-    w = _series_time()
-    prev_ts = F.lag("sample_ts").over(w)
-    prev_v = F.lag("value").over(w)
-    return samples.select(
-        "series_id", "sample_ts", prev_ts.alias("prev_ts"),
-        ((F.col("sample_ts") - prev_ts) / F.lit(float(HOUR_MS))).alias("gap_hours"),
-        (F.col("value") - prev_v).alias("delta"),
-    )
+    prev = with_previous(samples.select("series_id", "sample_ts", "value"), "series_id",
+                         "sample_ts", ["value"])
+    return prev.select(
+        "series_id", "sample_ts", "prev_sample_ts",
+        ((F.col("sample_ts") - F.col("prev_sample_ts")) / F.lit(float(HOUR_MS)))
+        .alias("gap_hours"),
+        (F.col("value") - F.col("prev_value")).alias("delta"),
+    ).withColumnRenamed("prev_sample_ts", "prev_ts")
 
 
 def missing_hour_interpolation(samples: DataFrame, max_gap_hours: int = 3) -> DataFrame:
     """Linear fill of gaps of 1..``max_gap_hours`` missing whole hours between valid values."""
     pts = samples.where(is_valid_value(F.col("value")) & is_whole_hour(F.col("sample_ts")))
-    w = _series_time()
     gaps = (
-        pts.select("series_id", F.col("sample_ts").alias("t1"), F.col("value").alias("v1"),
-                   F.lag("sample_ts").over(w).alias("t0"), F.lag("value").over(w).alias("v0"))
+        with_previous(pts.select("series_id", "sample_ts", "value"), "series_id", "sample_ts",
+                      ["value"])
+        .select("series_id", F.col("sample_ts").alias("t1"), F.col("value").alias("v1"),
+                F.col("prev_sample_ts").alias("t0"), F.col("prev_value").alias("v0"))
         .where((F.col("t1") - F.col("t0") > HOUR_MS)
                & (F.col("t1") - F.col("t0") <= (max_gap_hours + 1) * HOUR_MS))
     )
