@@ -153,3 +153,43 @@ def test_last_per_timestamp_keeps_later_element(spark):
     got = [r[0] for r in df.select(last_per_timestamp(F.col("values")).alias("v")).collect()]
     assert [tuple(x) for x in got[0]] == [(1, 3.0), (2, 5.0), (3, None)]
     assert got[1] == [] and got[2] is None
+
+
+def test_classifier_held_out_auc(spark, data_dir, scratch):
+    from sensorlake.operators.models import invalid_sample_scores
+    from sensorlake.operators.replies import latest_replies, reply_samples
+    from sensorlake.sources.tables import ApiTables
+    t = ApiTables(spark, _tables(data_dir, "sf0.01"))
+    samples = reply_samples(latest_replies(t.series_fetches), dedup=True)
+    scored, auc = invalid_sample_scores(samples, t.validation_flags,
+                                        reports.CLASSIFIER_CUTOFF_MS, f"{scratch}/model")
+    assert auc >= 0.80
+    probs = scored.selectExpr("min(p_invalid)", "max(p_invalid)").first()
+    assert 0.0 <= probs[0] <= probs[1] <= 1.0
+
+
+def test_imputation_beats_series_mean_on_held_out_hours(spark, data_dir):
+    """Hide a tenth of the known hours and compare estimates with the truth."""
+    from pyspark.sql import functions as F
+    from sensorlake.operators.common import is_valid_value
+    from sensorlake.operators.models import hourly_slots, impute_missing_hours
+    from sensorlake.operators.replies import latest_replies, station_samples
+    from sensorlake.operators.spatial import pairs_within
+    from sensorlake.operators import stations
+    from sensorlake.sources.tables import ApiTables
+    t = ApiTables(spark, _tables(data_dir, "sf0.01"))
+    samples = station_samples(t.series_fetches, t.station_details, dedup=True).where(
+        is_valid_value(F.col("value")))
+    held = F.pmod(F.xxhash64("series_id", "sample_ts"), F.lit(10)) == 0
+    truth = samples.where(held).select("series_id", "sample_ts", F.col("value").alias("truth"))
+    train = samples.where(~held)
+    replies = latest_replies(t.series_fetches).where(F.col("values").isNotNull())
+    pos = stations.current_positions(t.station_catalog).withColumnRenamed("station_id", "id")
+    pairs = pairs_within(pos, pos, 25.0).select(F.col("l_id").alias("station_id"),
+                                                F.col("r_id").alias("neighbor_id"))
+    est = impute_missing_hours(hourly_slots(replies), train, pairs)
+    means = train.groupBy("series_id").agg(F.avg("value").alias("mean"))
+    r = (est.join(truth, ["series_id", "sample_ts"]).join(means, "series_id")
+         .agg(F.avg(F.abs(F.col("estimate") - F.col("truth"))).alias("model"),
+              F.avg(F.abs(F.col("mean") - F.col("truth"))).alias("baseline")).first())
+    assert r.model < r.baseline
