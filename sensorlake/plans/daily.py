@@ -8,6 +8,7 @@ day it writes and nothing else, so rerunning a day is safe.
 from __future__ import annotations
 
 import logging
+from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -83,8 +84,37 @@ def ingest_day(spark: SparkSession, tables_dir: str, run_date: str = DEFAULT_RUN
     """
     validate_run_date(run_date)
     use_utc(spark)
+    return _ingest(spark, ApiTables(spark, tables_dir), run_date, _lake_root(spark, lake_root))
+
+
+@dataclass(frozen=True)
+class FetchedTables:
+    """The three API tables of one run date, as fetched from the API."""
+
+    station_catalog: DataFrame
+    station_details: DataFrame
+    series_fetches: DataFrame
+
+
+def ingest_day_from_api(spark: SparkSession, base_url: str, run_date: str,
+                        lake_root: str | None = None, transport=None,
+                        concurrency: int | None = None) -> DataFrame:
+    """Fetch one run date from the station API on executors, then ingest it.
+
+    Responses are landed under ``{lake}/landing`` before use; the ingest
+    itself is the same as ``ingest_day``.
+    """
+    from sensorlake.sources import api
+    validate_run_date(run_date)
+    use_utc(spark)
     root = _lake_root(spark, lake_root)
-    tables = ApiTables(spark, tables_dir)
+    listing, details, fetches = api.fetch_day(
+        spark, base_url, run_date, f"{root}/landing", transport or api.http_transport,
+        concurrency)
+    return _ingest(spark, FetchedTables(listing, details, fetches), run_date, root)
+
+
+def _ingest(spark: SparkSession, tables, run_date: str, root: str) -> DataFrame:
     walked = ingest_documents(tables, run_date).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         stats = walked.agg(
