@@ -193,3 +193,15 @@ def test_imputation_beats_series_mean_on_held_out_hours(spark, data_dir):
          .agg(F.avg(F.abs(F.col("estimate") - F.col("truth"))).alias("model"),
               F.avg(F.abs(F.col("mean") - F.col("truth"))).alias("baseline")).first())
     assert r.model < r.baseline
+
+
+def test_connected_components_on_a_long_chain(spark):
+    from sensorlake.operators.spatial import connected_components
+    # a made-up chain 50-49-...-1 plus a separate pair, on one day
+    edges = [("d", i, i + 1) for i in range(1, 50)] + [("d", 100, 101)]
+    nodes = [("d", i) for i in list(range(1, 51)) + [100, 101, 200]]
+    got = {r.id: r.label for r in connected_components(
+        spark.createDataFrame(nodes, "g string, id bigint"),
+        spark.createDataFrame(edges, "g string, src bigint, dst bigint"), "g").collect()}
+    assert all(got[i] == 1 for i in range(1, 51))
+    assert got[100] == got[101] == 100 and got[200] == 200
