@@ -171,3 +171,21 @@ def gap_islands(samples: DataFrame) -> DataFrame:
                 ((F.col("sample_ts") - F.col("prev_sample_ts")) / HOUR_MS - 1).cast("bigint")
                 .alias("hours"))
     )
+
+
+def fetch_status_daily(fetches: DataFrame) -> DataFrame:
+    """Per run date: replies, series, failed replies, retried series and series never served.
+
+    A series is retried when it has more than one reply for the run date,
+    and never served when none of its replies carries values.
+    """
+    per_series = fetches.groupBy("run_date", "series_id").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count(F.when(F.col("values").isNull(), 1)).alias("failed"),
+        F.count(F.when(F.col("values").isNotNull(), 1)).alias("served"))
+    return per_series.groupBy("run_date").agg(
+        F.sum("n").alias("n_replies"),
+        F.count(F.lit(1)).alias("n_series"),
+        F.sum("failed").alias("n_failed_replies"),
+        F.count(F.when(F.col("n") > 1, 1)).alias("n_retried_series"),
+        F.count(F.when(F.col("served") == 0, 1)).alias("n_unserved_series"))

@@ -889,3 +889,16 @@ SELECT coalesce(p.date, r.date) AS date, coalesce(p.station_id, r.station_id) AS
 FROM pub p FULL OUTER JOIN rec r
   ON p.date = r.date AND p.station_id = r.station_id AND p.phenomenon_id = r.phenomenon_id
 """
+
+FETCH_STATUS_DAILY_SQL = """
+WITH s AS (
+  SELECT run_date, series_id, count(*) AS n,
+         count(*) FILTER (WHERE values IS NULL) AS failed,
+         count(*) FILTER (WHERE values IS NOT NULL) AS served
+  FROM series_fetches GROUP BY ALL
+)
+SELECT run_date, sum(n) AS n_replies, count(*) AS n_series, sum(failed) AS n_failed_replies,
+       count(*) FILTER (WHERE n > 1) AS n_retried_series,
+       count(*) FILTER (WHERE served = 0) AS n_unserved_series
+FROM s GROUP BY run_date
+"""

@@ -396,3 +396,8 @@ def missing_value_imputation_model(spark, tables_dir, radius_km: float = 25.0) -
     pairs = pairs_within(pos, pos, radius_km).select(
         F.col("l_id").alias("station_id"), F.col("r_id").alias("neighbor_id"))
     return impute_missing_hours(hourly_slots(replies), samples, pairs)
+
+
+def fetch_status_daily(spark, tables_dir) -> DataFrame:
+    """Per run date: how many replies failed, how many series needed retries or never succeeded."""
+    return quality.fetch_status_daily(_tables(spark, tables_dir).series_fetches)
