@@ -185,3 +185,14 @@ def approx_daily_percentiles(samples: DataFrame,
         .select("run_date", "station_id", "phenomenon_id", "n_values",
                 F.col("q")[0].alias("p50"), F.col("q")[1].alias("p95"))
     )
+
+
+def station_hour_wide(samples: DataFrame) -> DataFrame:
+    """Per run date, station and sample hour, the five main pollutants side by side."""
+    ids = [pid for _, pid in MAIN_POLLUTANTS]
+    return (
+        valid(samples).where(F.col("phenomenon_id").isin(*ids))
+        .groupBy("run_date", "station_id", "sample_ts").agg(*[
+            F.avg(F.when(F.col("phenomenon_id") == pid, F.col("value"))).alias(name)
+            for name, pid in MAIN_POLLUTANTS])
+    )

@@ -189,3 +189,39 @@ def fetch_status_daily(fetches: DataFrame) -> DataFrame:
         F.sum("failed").alias("n_failed_replies"),
         F.count(F.when(F.col("n") > 1, 1)).alias("n_retried_series"),
         F.count(F.when(F.col("served") == 0, 1)).alias("n_unserved_series"))
+
+
+def series_revisions(fetches: DataFrame) -> DataFrame:
+    """Per series and run date with two or more served replies: what the last one revised.
+
+    The first and the last reply with values are compared on the in-window
+    sample times both deliver (one element per time, the later in reply
+    order); a sample is revised when its value differs (null and NaN compare
+    equal to themselves).  The comparison runs inside the joined row through
+    a map lookup, with no further shuffle.
+    """
+    from sensorlake.operators.replies import last_per_timestamp
+    served = fetches.where(F.col("values").isNotNull())
+    first = latest_by(served, ["series_id", "run_date"], [F.col("fetched_at").asc()]).select(
+        "series_id", "run_date", F.col("fetched_at").alias("first_fetched_at"),
+        F.col("values").alias("v1"))
+    last = latest_by(served, ["series_id", "run_date"], ["fetched_at"]).select(
+        "series_id", "run_date", F.col("fetched_at").alias("last_fetched_at"),
+        F.col("values").alias("v2"))
+    pairs = first.join(last, ["series_id", "run_date"]).where(
+        F.col("first_fetched_at") < F.col("last_fetched_at"))
+    old = last_per_timestamp(in_window(F.col("v1"), F.col("run_date")))
+    new = F.map_from_entries(F.transform(
+        last_per_timestamp(in_window(F.col("v2"), F.col("run_date"))),
+        lambda s: F.struct(s["timestamp"], s["value"])))
+    elems = pairs.select("series_id", "run_date", "first_fetched_at", "last_fetched_at",
+                         new.alias("_new"), F.explode_outer(old).alias("_s"))
+    compared = elems.withColumn("_in", F.map_contains_key("_new", F.col("_s.timestamp")))
+    a = F.col("_s.value")
+    b = F.element_at("_new", F.col("_s.timestamp"))
+    revised = F.col("_in") & ~a.eqNullSafe(b)
+    both_valid = F.col("_in") & is_valid_value(a) & is_valid_value(b)
+    return compared.groupBy("series_id", "run_date", "first_fetched_at", "last_fetched_at").agg(
+        F.count(F.when(F.col("_in"), 1)).alias("n_compared"),
+        F.count(F.when(revised, 1)).alias("n_revised"),
+        F.max(F.when(both_valid, F.abs(b - a))).alias("max_abs_revision"))

@@ -902,3 +902,55 @@ SELECT run_date, sum(n) AS n_replies, count(*) AS n_series, sum(failed) AS n_fai
        count(*) FILTER (WHERE served = 0) AS n_unserved_series
 FROM s GROUP BY run_date
 """
+
+SERIES_REVISION_REPORT_SQL = """
+WITH served AS (SELECT * FROM series_fetches WHERE values IS NOT NULL),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY series_id, run_date ORDER BY fetched_at) AS r1,
+            row_number() OVER (PARTITION BY series_id, run_date ORDER BY fetched_at DESC) AS r2,
+         date_diff('day', DATE '1970-01-01', run_date)::BIGINT * 86400000 AS hi
+  FROM served
+),
+el AS (
+  SELECT series_id, run_date, fetched_at, r1, r2, u.s.timestamp AS ts, u.s.value AS v, u.pos
+  FROM (SELECT *, unnest(values) AS s, generate_subscripts(values, 1) AS pos FROM ranked) u
+  WHERE u.s.timestamp BETWEEN hi - 82800000 AND hi
+  QUALIFY row_number() OVER (PARTITION BY series_id, run_date, fetched_at, u.s.timestamp
+                             ORDER BY pos DESC) = 1
+),
+f AS (SELECT * FROM ranked WHERE r1 = 1),
+l AS (SELECT * FROM ranked WHERE r2 = 1),
+pairs AS (
+  SELECT f.series_id, f.run_date, f.fetched_at AS first_fetched_at,
+         l.fetched_at AS last_fetched_at
+  FROM f JOIN l USING (series_id, run_date) WHERE f.fetched_at < l.fetched_at
+),
+cmp AS (
+  SELECT p.*, a.v AS a, b.v AS b
+  FROM pairs p
+  JOIN el a ON a.series_id = p.series_id AND a.run_date = p.run_date
+           AND a.fetched_at = p.first_fetched_at
+  JOIN el b ON b.series_id = p.series_id AND b.run_date = p.run_date
+           AND b.fetched_at = p.last_fetched_at AND b.ts = a.ts
+)
+SELECT p.series_id, p.run_date, p.first_fetched_at, p.last_fetched_at,
+       count(c.series_id) AS n_compared,
+       count(*) FILTER (WHERE c.series_id IS NOT NULL AND c.a IS DISTINCT FROM c.b
+                        AND NOT coalesce(isnan(c.a) AND isnan(c.b), false)) AS n_revised,
+       max(abs(c.b - c.a)) FILTER (WHERE c.a IS NOT NULL AND c.b IS NOT NULL
+                                   AND NOT isnan(c.a) AND NOT isnan(c.b)) AS max_abs_revision
+FROM pairs p LEFT JOIN cmp c USING (series_id, run_date, first_fetched_at, last_fetched_at)
+GROUP BY ALL
+"""
+
+STATION_HOUR_WIDE_EXPORT_SQL = f"""
+WITH {_SAMPLES}
+SELECT run_date, station_id, sample_ts,
+       avg(value) FILTER (WHERE phenomenon_id = 5) AS pm10,
+       avg(value) FILTER (WHERE phenomenon_id = 6001) AS pm25,
+       avg(value) FILTER (WHERE phenomenon_id = 8) AS no2,
+       avg(value) FILTER (WHERE phenomenon_id = 71) AS co2,
+       avg(value) FILTER (WHERE phenomenon_id = 1) AS so2
+FROM samples WHERE ok AND phenomenon_id IN (5, 6001, 8, 71, 1)
+GROUP BY ALL
+"""

@@ -401,3 +401,13 @@ def missing_value_imputation_model(spark, tables_dir, radius_km: float = 25.0) -
 def fetch_status_daily(spark, tables_dir) -> DataFrame:
     """Per run date: how many replies failed, how many series needed retries or never succeeded."""
     return quality.fetch_status_daily(_tables(spark, tables_dir).series_fetches)
+
+
+def series_revision_report(spark, tables_dir) -> DataFrame:
+    """Samples that a later re-fetch of a series-day revised, with the size of the change."""
+    return quality.series_revisions(_tables(spark, tables_dir).series_fetches)
+
+
+def station_hour_wide_export(spark, tables_dir) -> DataFrame:
+    """Hourly values of the five main pollutants side by side per station."""
+    return measures.station_hour_wide(_samples(spark, tables_dir))
