@@ -205,3 +205,28 @@ def test_connected_components_on_a_long_chain(spark):
         spark.createDataFrame(edges, "g string, src bigint, dst bigint"), "g").collect()}
     assert all(got[i] == 1 for i in range(1, 51))
     assert got[100] == got[101] == 100 and got[200] == 200
+
+
+def test_nearest_neighbors_with_crowded_positions(spark):
+    from sensorlake.functions.geo import EARTH_RADIUS_KM
+    from sensorlake.operators.spatial import nearest_neighbors
+    # made-up positions: five stations on one spot, a pair nearby, others far apart
+    pts = [(i, 4.35, 50.85) for i in (7, 3, 9, 1, 5)] + [(20, 4.36, 50.85), (21, 4.36, 50.85),
+                                                          (30, 5.5, 51.0), (40, -70.0, -33.0)]
+    got = {(r.id, r.rank): (r.neighbor_id, r.distance_km) for r in nearest_neighbors(
+        spark.createDataFrame(pts, "id bigint, x double, y double"), 3).collect()}
+
+    def dist(a, b):
+        p1, p2 = math.radians(a[2]), math.radians(b[2])
+        h = (math.sin((p2 - p1) / 2) ** 2
+             + math.cos(p1) * math.cos(p2) * math.sin(math.radians(b[1] - a[1]) / 2) ** 2)
+        return 2 * EARTH_RADIUS_KM * math.asin(min(1.0, math.sqrt(h)))
+
+    want = {}
+    for a in pts:
+        others = sorted((dist(a, b), b[0]) for b in pts if b[0] != a[0])
+        for rank, (d, b) in enumerate(others[:3], start=1):
+            want[(a[0], rank)] = (b, d)
+    assert got.keys() == want.keys()
+    for key, (nb, d) in want.items():
+        assert got[key][0] == nb and got[key][1] == pytest.approx(d, abs=1e-6)
