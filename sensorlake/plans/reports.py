@@ -168,18 +168,22 @@ def series_without_fetch(spark, tables_dir) -> DataFrame:
 
 
 def series_completeness_daily(spark, tables_dir) -> DataFrame:
+    """Per series and run date: how many of the 24 hourly values the latest reply delivered."""
     return quality.series_completeness_daily(_tables(spark, tables_dir).series_fetches)
 
 
 def duplicate_samples_report(spark, tables_dir) -> DataFrame:
+    """Samples delivered more than once across replies, and whether the deliveries disagree."""
     return quality.duplicate_samples_report(_tables(spark, tables_dir).series_fetches)
 
 
 def sample_dedup_latest_fetch(spark, tables_dir) -> DataFrame:
+    """One value per series and sample time, from the most recent reply that delivered it."""
     return quality.sample_dedup_latest_fetch(_tables(spark, tables_dir).series_fetches)
 
 
 def late_fetch_report(spark, tables_dir, lateness_hours: float = 24.0) -> DataFrame:
+    """Series-days whose first usable reply came after the next day's run plus a grace period, or never."""
     return quality.late_fetch_report(_tables(spark, tables_dir).series_fetches, lateness_hours)
 
 
@@ -198,82 +202,101 @@ def sample_validation_quarantine(spark, tables_dir, lake_root: str | None = None
 
 
 def stuck_sensor_detection(spark, tables_dir, min_length: int = 6) -> DataFrame:
+    """Runs of at least ``min_length`` hourly samples with exactly the same value."""
     return quality.stuck_sensor_runs(_series_samples(spark, tables_dir), min_length)
 
 
 def gap_islands_per_series(spark, tables_dir) -> DataFrame:
+    """Runs of missing whole hours between each series' first and last valid value."""
     return quality.gap_islands(_series_samples(spark, tables_dir, dedup=False))
 
 
 def rolling_24h_mean(spark, tables_dir) -> DataFrame:
+    """Trailing 24-hour mean of valid values at every sample of every series."""
     return timeseries.rolling_24h_mean(_series_samples(spark, tables_dir))
 
 
 def consecutive_sample_delta(spark, tables_dir) -> DataFrame:
+    """Time gap and value change from each sample's predecessor in its series."""
     return timeseries.consecutive_sample_delta(_series_samples(spark, tables_dir))
 
 
 def missing_hour_interpolation(spark, tables_dir, max_gap_hours: int = 3) -> DataFrame:
+    """Linear fill of short gaps in hourly series between surrounding valid values."""
     return timeseries.missing_hour_interpolation(_series_samples(spark, tables_dir),
                                                  max_gap_hours)
 
 
 def latest_value_per_series(spark, tables_dir, as_of_ms: int = DEFAULT_AS_OF_MS) -> DataFrame:
+    """Each series' most recent valid value measured at or before ``as_of_ms``."""
     return timeseries.latest_value_per_series(_series_samples(spark, tables_dir), as_of_ms)
 
 
 def iterative_outlier_clipping(spark, tables_dir) -> DataFrame:
+    """Robust daily mean per series by repeated three-sigma clipping."""
     t = _tables(spark, tables_dir)
     return timeseries.iterative_outlier_clipping(latest_replies(t.series_fetches))
 
 
 def station_daily_stats(spark, tables_dir) -> DataFrame:
+    """Per run date, station and phenomenon: sample, null and NaN counts, min, max and mean."""
     return measures.station_daily_stats(_samples(spark, tables_dir))
 
 
 def phenomenon_daily_network_avg(spark, tables_dir) -> DataFrame:
+    """Network-wide daily level per phenomenon: mean of station means and mean of samples."""
     return measures.phenomenon_daily_network_avg(_samples(spark, tables_dir))
 
 
 def pollutant_pair_correlation(spark, tables_dir, a: int = 5, b: int = 6001) -> DataFrame:
+    """Per station, Pearson correlation of two phenomena over the hours both were measured."""
     return measures.pollutant_pair_correlation(_samples(spark, tables_dir), a, b)
 
 
 def station_day_wide(spark, tables_dir) -> DataFrame:
+    """Per run date and station, daily means of the five main pollutants side by side."""
     return measures.station_day_wide(_samples(spark, tables_dir))
 
 
 def threshold_exceedance_hours(spark, tables_dir, phenomenon_id: int = 5,
                                threshold: float = 50.0) -> DataFrame:
+    """Per run date and station, hours at which a phenomenon exceeded a threshold."""
     return measures.threshold_exceedance_hours(_samples(spark, tables_dir), phenomenon_id,
                                                threshold)
 
 
 def station_monthly_avg(spark, tables_dir) -> DataFrame:
+    """Monthly mean of each phenomenon at each station over the whole reply span."""
     return measures.station_monthly_avg(_samples(spark, tables_dir))
 
 
 def mart_rollup(spark, tables_dir) -> DataFrame:
+    """Sample counts and means at station-day, phenomenon-day, phenomenon and overall level."""
     return measures.mart_rollup(_samples(spark, tables_dir))
 
 
 def top_stations_per_pollutant_day(spark, tables_dir, k: int = 10) -> DataFrame:
+    """The ``k`` stations with the highest daily mean per phenomenon and run date."""
     return measures.top_stations_per_pollutant_day(_samples(spark, tables_dir), k)
 
 
 def hourly_network_profile(spark, tables_dir) -> DataFrame:
+    """Average daily cycle of each phenomenon across the network by UTC hour."""
     return measures.hourly_network_profile(_samples(spark, tables_dir))
 
 
 def approx_distinct_series_per_day(spark, tables_dir) -> DataFrame:
+    """Approximate count of series delivering valid values, per run date and phenomenon."""
     return measures.approx_distinct_series_per_day(_samples(spark, tables_dir))
 
 
 def approx_network_quantiles(spark, tables_dir) -> DataFrame:
+    """Approximate 5th, 50th and 95th percentiles per phenomenon and month."""
     return measures.approx_network_quantiles(_samples(spark, tables_dir))
 
 
 def approx_daily_percentiles(spark, tables_dir) -> DataFrame:
+    """Approximate median and 95th percentile per station, phenomenon and run date."""
     return measures.approx_daily_percentiles(_samples(spark, tables_dir))
 
 
@@ -286,22 +309,27 @@ def local_day_avg(spark, tables_dir, tz: str = "Europe/Brussels") -> DataFrame:
 # ---- station listings ---------------------------------------------------------------
 
 def station_relocation_report(spark, tables_dir) -> DataFrame:
+    """Each change of a station's listed position, with the distance moved."""
     return stations.station_relocations(_tables(spark, tables_dir).station_catalog)
 
 
 def station_label_conflicts(spark, tables_dir) -> DataFrame:
+    """Stations whose labels vary only cosmetically versus stations really renamed."""
     return stations.station_label_conflicts(_tables(spark, tables_dir).station_catalog)
 
 
 def station_dimension_history(spark, tables_dir) -> DataFrame:
+    """Versioned station dimension with a validity range per label and position."""
     return stations.station_dimension_history(_tables(spark, tables_dir).station_catalog)
 
 
 def station_phenomenon_coverage(spark, tables_dir) -> DataFrame:
+    """Which phenomena each station offers, with series counts and listed days."""
     return stations.station_phenomenon_coverage(_tables(spark, tables_dir).station_details)
 
 
 def series_listing_changes(spark, tables_dir) -> DataFrame:
+    """Series each station adds or drops from one record day to the next."""
     return stations.series_listing_changes(_tables(spark, tables_dir).station_details)
 
 
