@@ -230,3 +230,20 @@ def test_nearest_neighbors_with_crowded_positions(spark):
     assert got.keys() == want.keys()
     for key, (nb, d) in want.items():
         assert got[key][0] == nb and got[key][1] == pytest.approx(d, abs=1e-6)
+
+
+def test_idw_with_stations_sharing_a_spot(spark):
+    from sensorlake.operators.spatial import idw_estimates
+    # made-up daily means: three stations on one spot and one about 7 km east
+    means = spark.createDataFrame(
+        [("2024-03-01", 5, 1, 10.0), ("2024-03-01", 5, 2, 20.0), ("2024-03-01", 5, 3, 60.0),
+         ("2024-03-01", 5, 4, 5.0), ("2024-03-01", 8, 4, 1.0)],
+        "run_date string, phenomenon_id bigint, station_id bigint, mean_value double")
+    pos = spark.createDataFrame([(1, 4.35, 50.85), (2, 4.35, 50.85), (3, 4.35, 50.85),
+                                 (4, 4.45, 50.85)], "station_id bigint, x double, y double")
+    got = {(r.station_id, r.phenomenon_id): (r.estimate, r.n_neighbors)
+           for r in idw_estimates(means, pos, 50.0).collect()}
+    assert got[(1, 5)] == (pytest.approx(40.0), 3)
+    assert got[(3, 5)] == (pytest.approx(15.0), 3)
+    assert got[(4, 5)] == (pytest.approx(30.0), 3)
+    assert got[(4, 8)] == (None, 0)
