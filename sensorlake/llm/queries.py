@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlake.llm import bpe, mixing
+from sensorlake.llm import bpe, classifier, mixing
 from sensorlake.llm import quality_rules as rules
 
 
@@ -43,3 +43,11 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     decoded = bpe.decode(bpe.encode(docs, vocabulary), vocabulary)
     return decoded.select("doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"),
                           F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of every document, learned from the labelled ones outside a held-out fifth."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    model = classifier.train(docs, table(spark, folder, "labels"))
+    return classifier.score(docs, model).select(
+        "doc_id", classifier.held_out(F.col("doc_id")).alias("held_out"), "score", "predicted")
