@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlake.llm import bpe, classifier, mixing
+from sensorlake.llm import bpe, classifier, mixing, near_duplicates
 from sensorlake.llm import quality_rules as rules
 
 
@@ -51,3 +51,8 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     model = classifier.train(docs, table(spark, folder, "labels"))
     return classifier.score(docs, model).select(
         "doc_id", classifier.held_out(F.col("doc_id")).alias("held_out"), "score", "predicted")
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share 85% of their three-word runs."""
+    return near_duplicates.near_duplicates(table(spark, folder, "documents"), length=3, percent=85)
