@@ -188,7 +188,7 @@ def _buckets(classes: DataFrame) -> DataFrame:
 def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose shingle sets have a Jaccard similarity of ``percent`` or more.
 
-    Reads ``doc_id`` (unique) and ``text`` and returns one row per document:
+    Reads ``doc_id`` and ``text`` and returns one row for each row read:
     ``doc_id, n_shingles, component_id`` (the smallest id reachable over
     links) and ``kept`` (true for that id's own row).  Null, empty and blank
     texts have no shingles and link with nothing.
@@ -226,8 +226,8 @@ def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80) -> Data
     groups = materialize(connected_components(links.unionByName(confirmed(more))), "groups")
 
     top = whole.join(classes, ["print", "n_shingles"]).select("doc_id", "first").join(
-        groups.withColumnRenamed("id", "first"), "first", "left").select(
-        "doc_id", F.coalesce("component", "first").alias("component_id"))
+        groups.withColumnRenamed("id", "first"), "first", "left").groupBy("doc_id").agg(
+        F.min(F.coalesce("component", "first")).alias("component_id"))
     return signed.select("doc_id", "n_shingles").join(top, "doc_id", "left").withColumn(
         "component_id", F.coalesce("component_id", "doc_id")).withColumn(
         "kept", F.col("component_id") == F.col("doc_id"))

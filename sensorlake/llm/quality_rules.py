@@ -123,7 +123,11 @@ def judge(docs: DataFrame, text: str = "text", base: tuple[Rule, ...] = BASE_RUL
     """Add the text measures, ``base_failed`` and ``kept`` to every document.
 
     A null or empty text fails the base rules.  Repeated rows are judged
-    alike, and an empty table stays empty.
+    alike, and an empty table stays empty.  The numbers of judged and kept
+    documents are observed under the name ``quality_rules``.  Spark moves no
+    filter below that observation, so filtering on a verdict does not evaluate
+    the measures once for every mention in the rules.
     """
-    return text_measures(docs, text).withColumn("base_failed", ~all_hold(base)).withColumn(
+    judged = text_measures(docs, text).withColumn("base_failed", ~all_hold(base)).withColumn(
         "kept", ~F.col("base_failed") & all_hold(rules))
+    return judged.observe("quality_rules", F.count(F.lit(1)).alias("judged"), F.count_if("kept").alias("kept"))
