@@ -7,7 +7,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlake.llm import bpe, classifier, mixing, near_duplicates
+from sensorlake.llm import (
+    bpe,
+    classifier,
+    embeddings,
+    licenses,
+    mixing,
+    near_duplicates,
+    sharding,
+    url_filter,
+)
 from sensorlake.llm import quality_rules as rules
 
 
@@ -56,3 +65,32 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share 85% of their three-word runs."""
     return near_duplicates.near_duplicates(table(spark, folder, "documents"), length=3, percent=85)
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and groups of vectors with a cosine of 0.95 or more."""
+    return embeddings.near_vectors(table(spark, folder, "embeddings").select("vec_id", "embedding"), least=0.95)
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Shard of every document, with at most 64 MiB of text in each."""
+    return sharding.assign_shards(table(spark, folder, "documents"), limit=64 * 2 ** 20)
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence notices found in the documents."""
+    return licenses.find_notices(table(spark, folder, "documents"))
+
+
+#: What is known of sites: a verdict for a host with its subdomains, below a path.
+SITE_RULES = (
+    ("block", "net", "/"),
+    ("allow", "example.net", "/en/"),
+    ("block", "example.com", "/de/"),
+    ("allow", "org", "/fr/"),
+)
+
+
+def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page is allowed, by site rules and by what they show of similar pages."""
+    return url_filter.judge_urls(table(spark, folder, "pages"), SITE_RULES)
