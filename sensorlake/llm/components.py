@@ -7,6 +7,7 @@ of its component.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -52,3 +53,18 @@ def connected_components(links: DataFrame) -> DataFrame:
         links = materialize(_small_star(_large_star(links)), "links")
     return links.select(F.col("u").alias("id"), F.col("v").alias("component")).unionByName(
         links.select(F.col("v").alias("id"), F.col("v").alias("component")).distinct())
+
+
+def join_labels(found: np.ndarray, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Links (id, smallest id) that connect all rows and columns of a table of links."""
+    rows, cols = np.flatnonzero(found.any(axis=1)), np.flatnonzero(found.any(axis=0))
+    if not len(rows):
+        return a[:0], a[:0]
+    found, a, b = found[np.ix_(rows, cols)], a[rows], b[cols]
+    top, low, far = a, b, np.iinfo(np.int64).max
+    while True:
+        new_top = np.minimum(top, np.where(found, low, far).min(axis=1))
+        new_low = np.minimum(low, np.where(found, new_top[:, None], far).min(axis=0))
+        if (new_top == top).all() and (new_low == low).all():
+            return np.r_[a, b], np.r_[top, low]
+        top, low = new_top, new_low

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorlake.llm.components import connected_components
+from sensorlake.llm.components import connected_components, join_labels
 from sensorlake.llm.storage import materialize
 
 #: Vectors per cell that are aimed at, and compared at once.
@@ -59,21 +59,6 @@ def _assign(centres: np.ndarray, slack: float):
     return run
 
 
-def _join_labels(found: np.ndarray, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Links (id, smallest id) that connect all rows and columns of a table of links."""
-    rows, cols = np.flatnonzero(found.any(axis=1)), np.flatnonzero(found.any(axis=0))
-    if not len(rows):
-        return a[:0], a[:0]
-    found, a, b = found[np.ix_(rows, cols)], a[rows], b[cols]
-    top, low, far = a, b, np.iinfo(np.int64).max
-    while True:
-        new_top = np.minimum(top, np.where(found, low, far).min(axis=1))
-        new_low = np.minimum(low, np.where(found, new_top[:, None], far).min(axis=0))
-        if (new_top == top).all() and (new_low == low).all():
-            return np.r_[a, b], np.r_[top, low]
-        top, low = new_top, new_low
-
-
 def _compare(least: float):
     """Task over one group of rows (task, id, n, embedding, side)."""
     def run(table: pa.Table) -> pa.Table:
@@ -83,7 +68,7 @@ def _compare(least: float):
         a, b = np.flatnonzero(side), np.flatnonzero(~side)
         found = (x[a] @ x[b].T >= least) & (ids[a][:, None] != ids[b])
         links = found @ n[b]
-        u, v = _join_labels(found, ids[a], ids[b])
+        u, v = join_labels(found, ids[a], ids[b])
         keep = links > 0
         return pa.table({"id": np.r_[ids[a][keep], u], "links": np.r_[links[keep], np.zeros(len(u), np.int64)],
                          "other": pa.array(np.r_[ids[a][keep], v])})

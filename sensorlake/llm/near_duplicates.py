@@ -4,15 +4,18 @@
    the smallest value of the set under each of many universal hash functions.
 2. Documents with the same set form a class, and one member stands for it.
 3. Classes that agree in a whole band of the signature meet in a bucket.
-   There, signatures are compared in blocks, and only links that can still
-   join something leave the task, not all pairs.
-4. Links are confirmed on the full sets; the components of confirmed links are
-   the groups.
+   Those whose signatures are alike there form a cluster of candidates.
+4. Within a cluster, the full sets are compared; the components of the links
+   confirmed so are the groups.
+
+Buckets and clusters are compared in blocks of bounded size.  Tasks return the
+links that connect what belongs together, never all pairs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,13 +23,13 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorlake.llm.components import connected_components
+from sensorlake.llm.components import connected_components, join_labels
 from sensorlake.llm.storage import materialize
 
 #: With 25 bands of 5 minima, 5 in 100,000 pairs of similarity 0.8 share no band, and 5 in 10 million at 0.85.
 BANDS, ROWS = 25, 5
-#: Members of a bucket that one task compares with each other.
-BLOCK = 1000
+#: Members of a bucket or cluster in one block, and shingles of a cluster in one block.
+BLOCK, BLOCK_ITEMS = 1000, 500_000
 
 _ODD = np.random.default_rng(20240229).integers(0, 2 ** 63, (2, BANDS * ROWS), np.uint64)
 _FACTOR, _SHIFT = _ODD[0] | np.uint64(1), _ODD[1]
@@ -98,64 +101,70 @@ def _sets(length: int):
     return run
 
 
-def _alike(a, b, size, group, marks, percent: int) -> np.ndarray:
-    """Whether rows a and b may reach the similarity and are not yet in one group.
+def _marks_alike(percent: int):
+    """Links within a bucket of rows (task, doc_id, n_shingles, marks) whose similarity may suffice.
 
-    Signatures estimate the similarity; five standard deviations are allowed.
+    Signatures estimate it; five standard deviations are allowed.
     """
-    s, n = percent / 100, marks.shape[1]
+    s, n = percent / 100, BANDS * ROWS
     need = n * s - 5 * np.sqrt(n * s * (1 - s))
-    small, large = np.minimum(size[a], size[b]), np.maximum(size[a], size[b])
-    return (100 * small >= percent * large) & (group[a] != group[b]) & (
-        np.count_nonzero(marks[a] == marks[b], axis=-1) >= need)
-
 
-def _bucket_links(size, group, marks, percent: int, every: bool) -> tuple[np.ndarray, np.ndarray]:
-    """Links within one bucket: all, or enough to reach every row that has one.
+    def found(rows: pa.Table) -> np.ndarray:
+        size = rows["n_shingles"].to_numpy()
+        marks = np.frombuffer(b"".join(rows["marks"].to_pylist()), np.uint8).reshape(-1, n)
+        step = max(1, 2_000_000 // marks.size)
+        same = np.concatenate([np.count_nonzero(marks[i:i + step, None] == marks[None], axis=-1)
+                               for i in range(0, len(marks), step)])
+        return (same >= need) & (100 * np.minimum(size[:, None], size) >= percent * np.maximum(size[:, None], size))
+    return found
+
+
+def _sets_alike(percent: int):
+    """Links within a cluster of rows (task, doc_id, items), from the sizes of all intersections."""
+    def found(rows: pa.Table) -> np.ndarray:
+        items = rows["items"].combine_chunks()
+        size = np.diff(items.offsets.to_numpy())
+        _, code, count = np.unique(items.flatten().to_numpy(), return_inverse=True, return_counts=True)
+        shared = count[code] > 1  # what one document alone has is in no intersection
+        column = (np.cumsum(count > 1) - 1)[code[shared]]
+        row = np.repeat(np.arange(len(size)), size)[shared]
+        order = np.argsort(column, kind="stable")
+        row, column = row[order], column[order]
+        common = np.zeros((len(size), len(size)))
+        width = max(64, 8_000_000 // len(size))
+        for low in range(0, int(column[-1]) + 1 if len(column) else 0, width):
+            i, j = np.searchsorted(column, (low, low + width))
+            part = np.zeros((len(size), min(width, int(column[-1]) + 1 - low)), np.float32)
+            part[row[i:j], column[i:j] - low] = 1
+            common += part @ part.T
+        return 100 * common >= percent * (size[:, None] + size - common)
+    return found
+
+
+def _connect(found_in):
+    """Task over rows sorted by ``task``: links (a, b) that connect what ``found_in`` links."""
+    schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
+
+    def links(rows: pa.Table) -> pa.RecordBatch:
+        task, ids = rows["task"].to_numpy(), rows["doc_id"].to_numpy()
+        edge = np.r_[0, np.flatnonzero(task[1:] != task[:-1]) + 1, len(task)].tolist()
+        pairs = [(ids[:0], ids[:0])]
+        for i, j in pairwise(edge):
+            if j - i > 1:
+                found = found_in(rows.slice(i, j - i))
+                np.fill_diagonal(found, False)
+                pairs.append(join_labels(found, ids[i:j], ids[i:j]))
+        a, b = (np.concatenate(side) for side in zip(*pairs, strict=True))
+        return pa.RecordBatch.from_arrays([pa.array(a[a != b]), pa.array(b[a != b])], schema=schema)
 
-    The short form links the row with the most partners to each of them, and
-    every other row to its first partner.
-    """
-    n = len(size)
-    rows = np.arange(n)
-    step = max(1, 2_000_000 // (n * marks.shape[1]))
-    found = np.concatenate([_alike(rows[i:i + step, None], rows[None], size, group, marks, percent)
-                            for i in range(0, n, step)])
-    if every:
-        return np.nonzero(np.triu(found))
-    hub = found.sum(axis=1).argmax()
-    rest = np.flatnonzero(found.any(axis=1) & ~found[hub] & (rows != hub))
-    near = np.flatnonzero(found[hub])
-    return np.r_[np.full(len(near), hub), rest], np.r_[near, found[rest].argmax(axis=1)]
-
-
-def _link(percent: int, every: bool):
-    """Task over rows (bucket, doc_id, n_shingles, group, marks) sorted by bucket."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
-
-        def links(table: pa.Table) -> pa.RecordBatch:
-            bucket, doc, size, group = (table.column(i).to_numpy() for i in range(4))
-            marks = np.frombuffer(b"".join(table.column(4).to_pylist()), np.uint8).reshape(-1, BANDS * ROWS)
-            edge = np.r_[0, np.flatnonzero(bucket[1:] != bucket[:-1]) + 1, len(bucket)]
-            start, count = edge[:-1], np.diff(edge)
-            a = start[count == 2]
-            a = a[_alike(a, a + 1, size, group, marks, percent)]
-            left, right = [a], [a + 1]
-            for i, n in zip(start[count > 2].tolist(), count[count > 2].tolist(), strict=True):
-                x, y = _bucket_links(size[i:i + n], group[i:i + n], marks[i:i + n], percent, every)
-                left.append(x + i)
-                right.append(y + i)
-            x, y = doc[np.concatenate(left)], doc[np.concatenate(right)]
-            return pa.RecordBatch.from_arrays([pa.array(np.minimum(x, y)), pa.array(np.maximum(x, y))], schema=schema)
-
         held = None
         for batch in batches:
             table = pa.Table.from_batches([batch])
             held = table if held is None else pa.concat_tables([held, table])
-            bucket = held.column(0).to_numpy()
-            if len(bucket) and bucket[0] != bucket[-1]:  # the last bucket may go on in the next batch
-                full = int(np.searchsorted(bucket, bucket[-1]))
+            task = held["task"].to_numpy()
+            if len(task) and task[0] != task[-1]:  # the last task's rows may go on in the next batch
+                full = int(np.searchsorted(task, task[-1]))
                 yield links(held.slice(0, full))
                 held = held.slice(full)
         if held is not None and held.num_rows:
@@ -163,26 +172,25 @@ def _link(percent: int, every: bool):
     return run
 
 
-def _candidates(members: DataFrame, percent: int, every: bool) -> DataFrame:
-    """Candidate links (a, b) between documents that share a bucket."""
-    return members.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(
-        _link(percent, every), "a long, b long").distinct()
+def _linked(rows: DataFrame, found_in) -> DataFrame:
+    return rows.repartition("task").sortWithinPartitions("task").mapInArrow(
+        _connect(found_in), "a long, b long").distinct()
 
 
-def _buckets(classes: DataFrame) -> DataFrame:
-    """Rows (bucket, doc_id) of all buckets with company, the large ones cut into blocks.
+def _in_blocks(rows: DataFrame, key: str, blocks: str) -> DataFrame:
+    """Add ``task``, one for every pair of blocks of a key; a row goes to all pairs with its own block."""
+    spread = rows.withColumn("_own", F.pmod(F.xxhash64("doc_id"), F.col(blocks))).withColumn(
+        "_other", F.explode(F.sequence(F.lit(0), F.col(blocks) - 1)))
+    return spread.withColumn("task", F.xxhash64(
+        key, F.least("_own", "_other"), F.greatest("_own", "_other"))).drop("_own", "_other")
 
-    A bucket of many blocks is compared block by block: each member goes to
-    every pair of blocks that holds its own.
-    """
+
+def _buckets(classes: DataFrame) -> DataFrame:
+    """Rows (task, doc_id) of all buckets that hold more than one class."""
     seats = classes.select("doc_id", F.explode("bands").alias("band"))
-    shared = seats.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
-    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
-    placed = seats.join(shared, "band").withColumn("blocks", blocks).withColumn("own", own)
-    spread = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    return spread.select("doc_id", F.when(F.col("blocks") == 1, F.col("band")).otherwise(F.xxhash64(
-        "band", F.least("own", "other"), F.greatest("own", "other"))).alias("bucket"))
+    shared = seats.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(
+        "band", F.ceil(F.col("n") / BLOCK).alias("blocks"))
+    return _in_blocks(seats.join(shared, "band"), "band", "blocks").select("task", "doc_id")
 
 
 def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
@@ -200,30 +208,17 @@ def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80) -> Data
     classes = whole.groupBy("print", "n_shingles").agg(F.min("doc_id").alias("first"))
     member = whole.join(classes, ["print", "n_shingles"]).select("doc_id", "first", "n_shingles", "marks", "bands")
     one_each = materialize(member.where("doc_id = first").drop("first"), "classes")
-    buckets = materialize(_buckets(one_each), "buckets")
-    rows = buckets.join(one_each.select("doc_id", "n_shingles", "marks"), "doc_id")
-    order = ["bucket", "doc_id", "n_shingles", "group", "marks"]
-
-    first = materialize(_candidates(rows.withColumn("group", F.col("doc_id")).select(order), percent, False), "pairs")
-    # Every class with a possible partner is in a pair, so these sets serve both passes.
-    needed = materialize(first.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "paired")
-    sets = materialize(texts.join(needed, "doc_id").mapInArrow(_sets(length), "doc_id long, items array<long>"), "sets")
-
-    def confirmed(pairs: DataFrame) -> DataFrame:
-        both = pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("items").alias("x")), "a").join(
-            sets.select(F.col("doc_id").alias("b"), F.col("items").alias("y")), "b")
-        common = F.size(F.array_intersect("x", "y"))
-        return both.withColumn("_n", common).where(
-            100 * F.col("_n") >= percent * (F.size("x") + F.size("y") - F.col("_n"))).select("a", "b")
-
-    links = materialize(confirmed(first), "confirmed")
-    groups = connected_components(links)
-    # Second pass: whatever may still join two groups, without the short form.
-    grouped = rows.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn(
-        "group", F.coalesce("component", "doc_id")).select(order)
-    open_rows = needed.join(grouped, "doc_id").select(order)
-    more = _candidates(open_rows, percent, True).join(first, ["a", "b"], "left_anti")
-    groups = materialize(connected_components(links.unionByName(confirmed(more))), "groups")
+    rows = _buckets(one_each).join(one_each.select("doc_id", "n_shingles", "marks"), "doc_id")
+    clusters = connected_components(_linked(rows, _marks_alike(percent))).withColumnRenamed("id", "doc_id")
+    clusters = clusters.join(one_each.select("doc_id", "n_shingles"), "doc_id")
+    blocks = clusters.groupBy("component").agg(F.greatest(
+        F.ceil(F.count(F.lit(1)) / BLOCK), F.ceil(F.sum("n_shingles") / BLOCK_ITEMS)).alias("blocks"))
+    placed = materialize(clusters.join(blocks, "component").select("doc_id", "component", "blocks"), "clusters")
+
+    sets = materialize(texts.join(placed.select("doc_id"), "doc_id").mapInArrow(
+        _sets(length), "doc_id long, items array<long>"), "sets")
+    tasks = _in_blocks(placed, "component", "blocks").select("task", "doc_id")
+    groups = connected_components(_linked(tasks.join(sets, "doc_id"), _sets_alike(percent)))
 
     top = whole.join(classes, ["print", "n_shingles"]).select("doc_id", "first").join(
         groups.withColumnRenamed("id", "first"), "first", "left").groupBy("doc_id").agg(
