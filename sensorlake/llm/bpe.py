@@ -24,9 +24,9 @@ from pyspark.sql.types import BinaryType, LongType, StringType, StructField, Str
 from tokenizers import Tokenizer
 
 #: Encoded blank-separated chunks that a task remembers before it starts anew.
-REMEMBERED = 500_000
+REMEMBERED = 350_000
 #: Characters of text that a task encodes at once.
-AT_ONCE = 4_000_000
+AT_ONCE = 2_000_000
 
 
 class PairMerger:
