@@ -71,6 +71,8 @@ def find_notices(docs: DataFrame, notices: dict[str, tuple[str, ...]] | None = N
     cut = docs.select("doc_id", _words(F.col("text")).alias("w")).withColumn("runs", _runs("w")).select(
         "doc_id", F.filter(F.transform("runs", lambda run, i: F.when(run.isin(wanted), F.struct(
             i.alias("at"), run.alias("run")))), lambda x: x.isNotNull()).alias("hits"))
+    # Spark moves no filter below an observation; without it, unpacking the hits would compute them twice and more.
+    cut = cut.observe("license_runs", F.sum(F.size("hits")).alias("found"))
     hits = cut.select("doc_id", F.inline("hits"))
     step = F.floor(F.col("at") / longest)
     windows = hits.withColumn("window", F.explode(F.array(step, step - 1))).groupBy("doc_id", "window").agg(
