@@ -20,7 +20,7 @@ def _nfc(labels: pd.Series) -> pd.Series:
 def normal_label(label: Column) -> Column:
     """Unicode NFC, lower case, trimmed, inner runs of white space made one space."""
     lowered = F.lower(_nfc(label))
-    return F.regexp_replace(F.regexp_replace(lowered, r"^\s+|\s+$", ""), r"\s+", " ")
+    return F.regexp_replace(F.regexp_replace(lowered, r"(?U)^\s+|\s+$", ""), r"(?U)\s+", " ")
 
 
 def id_as_long(text: Column) -> Column:

@@ -76,7 +76,7 @@ def time_window_filter(spark, tables_dir, run_date: str = DEFAULT_RUN_DATE,
                                    & F.col("values").isNotNull())
             .select("series_id", "fetched_at", "status",
                     in_window(F.col("values"), F.col("run_date"), end_ms,
-                              duration_ms or DEFAULT_WINDOW_MS).alias("values")))
+                              DEFAULT_WINDOW_MS if duration_ms is None else duration_ms).alias("values")))
 
 
 def raw_key_last_wins(spark, tables_dir, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
