@@ -246,7 +246,8 @@ def clean_rebuild_from_raw(spark: SparkSession, tables_dir: str,
 
     Each date is handled as ``clean_day`` would: a date with an unparsable
     current body fails and is reported without stopping the others.  Writes
-    the clean layer partitioned by date, replacing only rebuilt dates.
+    the clean layer by the run date of the keys, replacing only rebuilt dates;
+    one whose documents hold no samples becomes an empty day.
     """
     use_utc(spark)
     root = _lake_root(spark, lake_root)
@@ -254,14 +255,13 @@ def clean_rebuild_from_raw(spark: SparkSession, tables_dir: str,
     failed_days = sorted(r[0] for r in failed.collect())
     if failed_days:
         log.warning("clean rebuild: %d dates failed: %s", len(failed_days), failed_days)
-    # dates that yield clean rows: a current document with a non-empty value list
-    rebuilt = sorted(r[0] for r in good.where(
-        F.size("doc.properties.timeseries.values") > 0).select(
-        "doc.properties.date").distinct().collect())
-    lake.write_clean_days(clean_ops.clean_rows(good), root)
+    rebuilt = {r.run_date: r.samples for r in good.groupBy("run_date").agg(F.coalesce(
+        F.max(F.size("doc.properties.timeseries.values") > 0), F.lit(False)).alias("samples")).collect()}
+    lake.write_clean_days(clean_ops.clean_rows(good, "run_date"), root)
+    lake.empty_days(spark, root, lake.CLEAN_LAYER, sorted(d for d, samples in rebuilt.items() if not samples))
     if not rebuilt:
         return spark.createDataFrame([], CLEAN)
-    return lake.read_clean(spark, root, rebuilt)
+    return lake.read_clean(spark, root, sorted(rebuilt))
 
 
 def raw_archive_current_versions(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -82,12 +82,12 @@ def fetch(requests: DataFrame, base_url: str, landing: str,
           concurrency: int | None = None) -> DataFrame:
     """Fetch every request on executors, land the responses and return them as stored.
 
-    ``concurrency`` sets how many tasks call the API at once.  Landing
-    replaces ``landing``.
+    ``concurrency`` sets over how many tasks the requests are spread, by
+    default one for each core of the cluster.  Landing replaces ``landing``.
     """
-    reqs = requests.select("kind", "target_id", "path")
-    if concurrency:
-        reqs = reqs.repartition(concurrency)
+    # A stated number of partitions is kept; Spark would merge a small request table into one task.
+    reqs = requests.select("kind", "target_id", "path").repartition(
+        concurrency or requests.sparkSession.sparkContext.defaultParallelism)
     fetched = reqs.mapInPandas(_fetcher(base_url, transport, attempts, timeout_s, backoff_s),
                                RESPONSE)
     fetched.write.mode("overwrite").parquet(landing)
@@ -134,9 +134,9 @@ def parse_station_details(responses: DataFrame, run_date: str) -> DataFrame:
     day = F.lit(run_date).cast("date")
     rec = (responses.where(F.col("kind") == "station")
            .select("fetched_at", F.from_json("body", _DETAIL, _FAILFAST).alias("d"), "body"))
-    # unknown properties survive as JSON text (their values as text)
+    # unknown properties survive as JSON text with their types
     props = F.from_json(F.get_json_object("body", "$.properties"),
-                        T.MapType(T.StringType(), T.StringType()))
+                        T.MapType(T.StringType(), T.VariantType()))
     unknown = F.map_filter(props, lambda k, v: ~k.isin("id", "label", "timeseries", "date"))
     entries = F.transform(
         F.map_entries("d.properties.timeseries"),

@@ -6,7 +6,7 @@ import json
 import pytest
 
 from sensorlake.plans import daily
-from sensorlake.sources.api import FetchFailed
+from sensorlake.sources.api import FetchFailed, fetch
 
 RUN = "2023-11-22"
 END = 1_700_611_200_000
@@ -34,6 +34,7 @@ REPLIES = {
     "stations/101?expanded=true": {
         "type": "Feature", "geometry": {"type": "Point", "coordinates": [4.25, 51.25]},
         "properties": {"id": 101, "label": "North", "network": "net-1",
+                       "height": 5, "owner": {"name": "city", "since": [1999, None]},
                        "timeseries": {"9003": _series(101, 9003, 8, 8),
                                       "9002": _series(101, 9002, 8, 8),
                                       "9001": _series(101, 9001, 5, 5)}}},
@@ -64,7 +65,17 @@ def test_fetch_then_ingest(spark, scratch):
     # 9002 comes after 9003 in the station's series map, so it wins the shared key
     assert got[f"{RUN}/101/8.json"].series_id == "9002"
     raw = spark.read.text(f"{scratch}/raw/date={RUN}").collect()
-    assert all('"network":"net-1"' in r.value for r in raw)
+    for r in raw:
+        properties = json.loads(r.value)["body"]["properties"]
+        assert (properties["network"], properties["height"]) == ("net-1", 5)
+        assert properties["owner"] == {"name": "city", "since": [1999, None]}
+
+
+def test_requests_are_spread_over_tasks(spark, scratch):
+    requests = spark.range(400).selectExpr("'series' AS kind", "string(id) AS target_id", "'stations/' AS path")
+    fetch(requests, "http://api/", scratch, transport=serve)
+    files = spark.read.parquet(scratch).select("_metadata.file_name").distinct().count()
+    assert files == spark.sparkContext.defaultParallelism
 
 
 def test_failed_request_fails_the_job(spark, scratch):
