@@ -412,12 +412,15 @@ def invalid_sample_classifier(spark, tables_dir, lake_root: str | None = None) -
 
 
 def missing_value_imputation_model(spark, tables_dir, radius_km: float = 25.0) -> DataFrame:
-    """Estimates for every missing or invalid hourly value of the latest replies."""
+    """Estimates for every missing or invalid hourly value, days whose latest reply failed included.
+
+    Series without any valid value get none.
+    """
     from sensorlake.operators.common import is_valid_value
     from sensorlake.operators.models import hourly_slots, impute_missing_hours
     from sensorlake.operators.spatial import pairs_within
     t = _tables(spark, tables_dir)
-    replies = latest_replies(t.series_fetches).where(F.col("values").isNotNull())
+    replies = latest_replies(t.series_fetches)
     samples = station_samples(t.series_fetches, t.station_details, dedup=True).where(
         is_valid_value(F.col("value")))
     pos = stations.current_positions(t.station_catalog).withColumnRenamed("station_id", "id")

@@ -195,6 +195,25 @@ def test_imputation_beats_series_mean_on_held_out_hours(spark, data_dir):
     assert r.model < r.baseline
 
 
+def test_imputation_features_leave_out_the_own_value(spark):
+    import datetime
+    from sensorlake.operators.models import hourly_slots, imputation_features
+    # made-up samples: two hours of series 1, one of its neighbour, and a day without values
+    end, hour, day = 1_700_611_200_000, 3_600_000, datetime.date(2023, 11, 22)
+    samples = spark.createDataFrame(
+        [(1, 10, day, 5, end, 4.0), (1, 10, day, 5, end - hour, 8.0), (2, 20, day, 5, end, 6.0)],
+        "series_id long, station_id long, run_date date, phenomenon_id long, sample_ts long, value double")
+    replies = spark.createDataFrame([(1, 10, day), (1, 10, day + datetime.timedelta(1))],
+                                    "series_id long, station_id long, run_date date")
+    pairs = spark.createDataFrame([(10, 20)], "station_id long, neighbor_id long")
+    got = {r.sample_ts: r for r in imputation_features(hourly_slots(replies), samples, pairs).collect()}
+    assert len(got) == 48
+    known, empty, next_day = got[end], got[end - 2 * hour], got[end + 24 * hour]
+    assert (known.label, known.f_hour, known.f_day, known.f_near) == (4.0, 8.0, 8.0, 6.0)
+    assert (empty.label, empty.f_hour, empty.f_day, empty.f_near) == (None, 6.0, 6.0, 6.0)
+    assert (next_day.label, next_day.f_hour, next_day.f_day) == (None, 4.0, 6.0)
+
+
 def test_connected_components_on_a_long_chain(spark):
     from sensorlake.operators.spatial import connected_components
     # a made-up chain 50-49-...-1 plus a separate pair, on one day
