@@ -14,29 +14,34 @@ from pyspark.sql import functions as F
 from sensorlake.llm.storage import materialize
 
 
-def _rewire(links: DataFrame, hub: DataFrame, keep) -> DataFrame:
-    """Link the kept neighbours of every node, in ``(u, v)``, to its smallest neighbour."""
-    return links.join(hub, "u").where(keep & (F.col("v") != F.col("m"))).select(
-        F.col("v").alias("u"), F.col("m").alias("v"))
-
-
 def _large_star(links: DataFrame) -> DataFrame:
-    """Link every larger neighbour of a node to the smallest id next to it."""
+    """Link every larger neighbour of a node to the smallest id next to it.
+
+    Links may come out more than once.
+    """
     both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
     hub = both.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m"))
-    return _rewire(both, hub, F.col("v") > F.col("u")).distinct()
+    return both.join(hub, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
-    """Link a node and its smaller neighbours to the smallest of them."""
-    down = links.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
-    hub = down.groupBy("u").agg(F.min("v").alias("m"))
-    return _rewire(down, hub, F.lit(True)).unionByName(
-        hub.select("u", F.col("m").alias("v"))).distinct()
+    """Link a node and its smaller neighbours to the smallest of them.
+
+    Every link leads from a larger to a smaller id.  The one to the smallest
+    neighbour stays, and the others hand their smaller end over to it.
+    """
+    hub = links.groupBy("u").agg(F.min("v").alias("m"))
+    return links.join(hub, "u").select(
+        F.when(F.col("v") == F.col("m"), F.col("u")).otherwise(F.col("v")).alias("u"),
+        F.col("m").alias("v")).distinct()
 
 
-def _digest(links: DataFrame) -> tuple:
-    return tuple(links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v"))).first())
+def _settled(links: DataFrame) -> bool:
+    """Whether every id has one link to a smaller id that has none itself."""
+    ends = links.select("u", F.lit(1).alias("up"), F.lit(0).alias("down")).unionByName(
+        links.select(F.col("v").alias("u"), F.lit(0).alias("up"), F.lit(1).alias("down")))
+    open_ids = ends.groupBy("u").agg(F.sum("up").alias("up"), F.max("down").alias("down")).where("up + down > 1")
+    return open_ids.agg(F.count(F.lit(1))).first()[0] == 0
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -45,11 +50,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     ``component`` is the smallest id that can be reached.  Self-links and
     repeated links are fine; ids with nulls are dropped.
     """
-    u, v = links.columns
-    links = materialize(links.select(F.col(u).alias("u"), F.col(v).alias("v")).where("u <> v").distinct(), "links")
-    before = None
-    while (now := _digest(links)) != before:
-        before = now
+    u, v = (F.col(c) for c in links.columns)
+    links = materialize(links.where(u != v).select(
+        F.greatest(u, v).alias("u"), F.least(u, v).alias("v")).distinct(), "links")
+    while not _settled(links):
         links = materialize(_small_star(_large_star(links)), "links")
     return links.select(F.col("u").alias("id"), F.col("v").alias("component")).unionByName(
         links.select(F.col("v").alias("id"), F.col("v").alias("component")).distinct())

@@ -174,7 +174,7 @@ def _connect(found_in):
 
 def _linked(rows: DataFrame, found_in) -> DataFrame:
     return rows.repartition("task").sortWithinPartitions("task").mapInArrow(
-        _connect(found_in), "a long, b long").distinct()
+        _connect(found_in), "a long, b long")
 
 
 def _in_blocks(rows: DataFrame, key: str, blocks: str) -> DataFrame:
