@@ -1,11 +1,11 @@
 """Finds licence notices in documents.
 
-1. Documents become runs of five words; runs that are in no notice cannot add
-   to a match and are dropped first.
-2. What is left is grouped in overlapping windows, each as long as two of the
-   longest notices, so that every notice lies whole in one of them.
-3. A window whose MinHash agrees with a notice's in any band retrieves it.
-4. The share of the notice's runs that the window holds decides.
+1. Documents become runs of five words; runs that are in no notice are dropped.
+2. For each notice, what is left is grouped in overlapping windows made to its
+   own length, so that every copy lies whole in one of them.
+3. The share of the notice's runs that the window holds decides.  Where the
+   text of another licence alone would reach that share, most of the runs that
+   tell the two apart must be there as well.
 """
 
 from __future__ import annotations
@@ -30,8 +30,6 @@ NOTICES = {
     "BSD": ("Redistribution and use in source and binary forms, with or without modification, are permitted",),
 }
 RUN = 5
-#: One minimum per band: at a similarity of 0.4, when two notices share a window, 4 in 100,000 are missed.
-BANDS = 20
 
 
 def _words(text: Column) -> Column:
@@ -44,9 +42,14 @@ def _runs(words: str) -> Column:
     return F.transform(starts, lambda x, i: F.xxhash64(x, *[F.get(words, i + k) for k in range(1, RUN)]))
 
 
-def _minima() -> Column:
-    """Smallest hash of a group's runs under each function, numbered."""
-    return F.array(*[F.min(F.xxhash64(F.lit(i), "run")) for i in range(BANDS)])
+def _telling(runs: dict[str, set[int]], licenses: dict[str, str], least: float) -> dict[str, list[list[int]]]:
+    """For each notice, the runs it has beyond each similar notice of another licence."""
+    found = {}
+    for a, mine in runs.items():
+        beyond = [mine - other for b, other in runs.items()
+                  if licenses[a] != licenses[b] and len(other) >= least * len(mine)]
+        found[a] = [sorted(x) for x in beyond if 0 < len(x) <= (1 - least) * len(mine) + 1e-9]
+    return found
 
 
 def find_notices(docs: DataFrame, notices: dict[str, tuple[str, ...]] | None = None,
@@ -61,27 +64,25 @@ def find_notices(docs: DataFrame, notices: dict[str, tuple[str, ...]] | None = N
     spark = docs.sparkSession
     listed = [(f"{name}/{i}", name, text) for name, texts in (notices or NOTICES).items()
               for i, text in enumerate(texts)]
-    known = spark.createDataFrame(listed, "notice string, license string, text string").withColumn(
-        "w", _words(F.col("text"))).withColumn("runs", F.array_distinct(_runs("w")))
     # The notices are given by the caller, so their runs are few.
-    rows = known.select("notice", "license", "runs").collect()
-    wanted = sorted({run for r in rows for run in r.runs})
-    longest = max((len(r.runs) for r in rows), default=1)
+    rows = spark.createDataFrame(listed, "notice string, license string, text string").withColumn(
+        "w", _words(F.col("text"))).select("notice", "license", _runs("w").alias("runs")).where(
+        F.size("runs") > 0).collect()
+    runs = {r.notice: set(r.runs) for r in rows}
+    telling = _telling(runs, {r.notice: r.license for r in rows}, least)
+    # A quarter more than the notice's length leaves room for words put in.
+    index = spark.createDataFrame([(run, r.notice, len(r.runs) + len(r.runs) // 4) for r in rows
+                                   for run in runs[r.notice]], "run long, notice string, length int")
+    known = spark.createDataFrame([(r.notice, r.license, len(runs[r.notice]), telling[r.notice]) for r in rows],
+                                  "notice string, license string, size int, telling array<array<long>>")
 
-    cut = docs.select("doc_id", _words(F.col("text")).alias("w")).withColumn("runs", _runs("w")).select(
-        "doc_id", F.filter(F.transform("runs", lambda run, i: F.when(run.isin(wanted), F.struct(
-            i.alias("at"), run.alias("run")))), lambda x: x.isNotNull()).alias("hits"))
-    # Spark moves no filter below an observation; without it, unpacking the hits would compute them twice and more.
-    cut = cut.observe("license_runs", F.sum(F.size("hits")).alias("found"))
-    hits = cut.select("doc_id", F.inline("hits"))
-    step = F.floor(F.col("at") / longest)
-    windows = hits.withColumn("window", F.explode(F.array(step, step - 1))).groupBy("doc_id", "window").agg(
-        F.collect_set("run").alias("found"), F.min("at").alias("at_word"), _minima().alias("minima"))
-    banded = spark.createDataFrame([(r.notice, r.license, r.runs) for r in rows],
-                                   "notice string, license string, runs array<long>")
-    bands = banded.withColumn("run", F.explode("runs")).groupBy("notice", "license", "runs").agg(
-        _minima().alias("minima")).select("notice", "license", "runs", F.posexplode("minima").alias("band", "low"))
-    share = F.size(F.array_intersect("runs", "found")) / F.size("runs")
-    return windows.select("*", F.posexplode("minima").alias("band", "low")).join(bands, ["band", "low"]).withColumn(
-        "contained", share).where(F.col("contained") >= least).groupBy("doc_id", "license").agg(
+    # The outer form keeps Spark from computing the runs a second time to filter empty ones.
+    hits = docs.select("doc_id", _words(F.col("text")).alias("w")).select(
+        "doc_id", F.posexplode_outer(_runs("w")).alias("at", "run")).join(F.broadcast(index), "run")
+    step = F.floor(F.col("at") / F.col("length"))
+    windows = hits.withColumn("window", F.explode(F.array(step, step - 1))).groupBy("doc_id", "notice", "window").agg(
+        F.collect_set("run").alias("found"), F.min("at").alias("at_word"))
+    told = F.forall("telling", lambda x: F.size(F.array_intersect(x, "found")) * 2 >= F.size(x))
+    return windows.join(F.broadcast(known), "notice").withColumn("contained", F.size("found") / F.col("size")).where(
+        (F.col("contained") >= least) & told).groupBy("doc_id", "license").agg(
         F.max("contained").alias("contained"), F.min("at_word").alias("at_word"))

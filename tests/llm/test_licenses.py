@@ -16,3 +16,13 @@ def test_notices(spark):
     docs = spark.createDataFrame([(*r, 1) for r in rows], "doc_id long, text string, license int")
     assert {(r.doc_id, r.license) for r in find_notices(docs).collect()} == want
     assert find_notices(docs.limit(0)).count() == 0
+
+
+def test_short_notices_beside_long_ones(spark):
+    long = NOTICES["Apache-2.0"][1]
+    names = ["MIT", "ISC", "Zlib", "PHP", "PSF", "Ruby", "Python", "W3C", "X11", "NCSA", "Sleepycat", "curl"]
+    notices = {name: (f"Released under the {name} License.",) for name in names} | {"Apache-2.0": (long,)}
+    rows = [(i, f"{'word ' * (i // len(names) * 5)}{notices[names[i % len(names)]][0]} {long}") for i in range(60)]
+    found = find_notices(spark.createDataFrame(rows, "doc_id long, text string"), notices).collect()
+    assert {(r.doc_id, r.license) for r in found} == {
+        (i, name) for i in range(60) for name in (names[i % len(names)], "Apache-2.0")}
