@@ -10,11 +10,14 @@ from pyspark.sql import functions as F
 from sensorlake.llm import (
     bpe,
     classifier,
+    clustering,
     embeddings,
     licenses,
     mixing,
     near_duplicates,
+    ranking,
     sharding,
+    toxicity,
     url_filter,
 )
 from sensorlake.llm import quality_rules as rules
@@ -94,3 +97,21 @@ SITE_RULES = (
 def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page is allowed, by site rules and by what they show of similar pages."""
     return url_filter.judge_urls(table(spark, folder, "pages"), SITE_RULES)
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Eight clusters of the vectors with 64 components, after ten rounds."""
+    return clustering.k_means(table(spark, folder, "embeddings"), k=8, rounds=10, length=64)
+
+
+def toxic_language(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learned from the labelled ones outside a held-out quarter."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    model = toxicity.train(docs, table(spark, folder, "labels"))
+    return toxicity.score(docs, model).select(
+        "doc_id", toxicity.held_out(F.col("doc_id")).alias("held_out"), "score", "predicted")
+
+
+def benchmark_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return ranking.search(table(spark, folder, "documents"), table(spark, folder, "benchmark"), top=10)
