@@ -8,6 +8,7 @@ day it writes and nothing else, so rerunning a day is safe.
 from __future__ import annotations
 
 import logging
+import uuid
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -15,14 +16,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.functions.dates import validate_run_date
-from sensorlake.functions.keys import warehouse_table_name
+from sensorlake.functions.keys import WAREHOUSE_TABLE_PREFIX, warehouse_table_name
+from sensorlake.operators import api_documents
 from sensorlake.operators import clean as clean_ops
 from sensorlake.operators import ingest as ingest_ops
 from sensorlake.operators.marts import station_daily_avg as daily_avg
 from sensorlake.operators.records import ingest_walk
-from sensorlake.schemas import CLEAN, DIMENSIONS, MART, WAREHOUSE
+from sensorlake.schemas import DIMENSIONS, MART, MART_KEYS
 from sensorlake.session import shared_root, use_utc
-from sensorlake.sources import lake
+from sensorlake.sources import api, lake
 from sensorlake.sources.tables import ApiTables
 from sensorlake.sources.warehouse import Warehouse
 
@@ -84,53 +86,92 @@ def ingest_day(spark: SparkSession, tables_dir: str, run_date: str = DEFAULT_RUN
     """
     validate_run_date(run_date)
     use_utc(spark)
-    return _ingest(spark, ApiTables(spark, tables_dir), run_date, _lake_root(spark, lake_root))
+    root = _lake_root(spark, lake_root)
+    tables = ApiTables(spark, tables_dir)
+    n_stations = ingest_ops.catalog_entries(tables.station_catalog, run_date).count()
+    log.info("ingest %s: %d stations listed", run_date, n_stations)
+    ingest_days(tables, [run_date], root, all_or_nothing=True)
+    return _raw_result(lake.read_raw(spark, root, [run_date]))
 
 
 @dataclass(frozen=True)
-class FetchedTables:
-    """The three API tables of one run date, as fetched from the API."""
+class Ingested:
+    """What the ingest of some days handled."""
 
-    station_catalog: DataFrame
-    station_details: DataFrame
-    series_fetches: DataFrame
+    series: int
+    failed: dict[str, int]  # days left without documents, and how many series lacked a reply
 
 
-def ingest_day_from_api(spark: SparkSession, base_url: str, run_date: str,
-                        lake_root: str | None = None, transport=None,
-                        concurrency: int | None = None) -> DataFrame:
-    """Fetch one run date from the station API on executors, then ingest it.
+def ingest_days(tables: ApiTables, days: list[str], root: str, all_or_nothing: bool = False) -> Ingested:
+    """Store the raw documents of ``days``, in one job for all of them.
 
-    Responses are landed under ``{lake}/landing`` before use; the ingest
-    itself is the same as ``ingest_day``.
+    A day with a walked series that lacks a usable reply is left without
+    documents; with ``all_or_nothing`` it raises ``DayFailed`` before anything
+    is written.
     """
-    from sensorlake.sources import api
-    validate_run_date(run_date)
-    use_utc(spark)
-    root = _lake_root(spark, lake_root)
-    listing, details, fetches = api.fetch_day(
-        spark, base_url, run_date, f"{root}/landing", transport or api.http_transport,
-        concurrency)
-    return _ingest(spark, FetchedTables(listing, details, fetches), run_date, root)
+    day = F.date_format("listed_on", "yyyy-MM-dd")
+    if len(days) == 1:
+        walked = ingest_documents(tables, days[0])
+    else:
+        walked = ingest_documents(tables, days=(min(days), max(days))).where(day.isin(days))
+    walked = walked.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        stats = walked.groupBy(day.alias("day")).agg(
+            F.count(F.lit(1)).alias("series"), F.count_if(~F.col("reply_ok")).alias("failed")).collect()
+        done = Ingested(sum(r.series for r in stats), {r.day: r.failed for r in stats if r.failed})
+        log.info("ingest of %d days: %d series walked", len(days), done.series)
+        if done.failed:
+            message = "walked series without a usable reply: " + ", ".join(
+                f"{n} on {d}" for d, n in sorted(done.failed.items()))
+            if all_or_nothing:
+                raise DayFailed(message)
+            log.warning(message)
+        good = walked.where(~day.isin(list(done.failed))) if done.failed else walked
+        lake.write_raw(ingest_ops.encode_documents(ingest_ops.raw_documents_of_walk(good)), root, days)
+    finally:
+        walked.unpersist()
+    return done
 
 
-def _ingest(spark: SparkSession, tables, run_date: str, root: str) -> DataFrame:
-    walked = ingest_documents(tables, run_date).persist(StorageLevel.MEMORY_AND_DISK)
+def ingest_replies(replies: DataFrame, run_date: str, lake_root: str) -> DataFrame:
+    """Store one run date's raw documents from API replies, keeping every field of theirs.
+
+    Fails the day, writing nothing, when a walked series has no reply or one
+    without values.  Returns ``(doc_key, series_id, body)``, the body as JSON text.
+    """
+    validate_run_date(run_date)
+    spark = use_utc(replies.sparkSession)
+    walked = api_documents.walked_series(replies, run_date).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        stats = walked.agg(
-            F.count(F.lit(1)).alias("series"),
-            F.sum(F.when(~F.col("reply_ok"), 1).otherwise(0)).alias("failed"),
-        ).first()
-        n_stations = ingest_ops.catalog_entries(tables.station_catalog, run_date).count()
-        log.info("ingest %s: %d stations listed, %d series walked", run_date, n_stations,
-                 stats["series"])
-        if stats["failed"]:
-            raise DayFailed(f"{run_date}: {stats['failed']} walked series lack a usable reply")
-        lines = ingest_ops.encode_documents(ingest_ops.raw_documents_of_walk(walked))
-        lake.write_raw_day(lines, root, run_date)
+        series, failed = walked.agg(F.count(F.lit(1)), F.count_if(~F.col("answered"))).first()
+        log.info("ingest %s: %d series walked", run_date, series)
+        if failed:
+            raise DayFailed(f"{run_date}: {failed} walked series lack a usable reply")
+        lake.write_raw(api_documents.documents(walked, run_date), lake_root, [run_date])
     finally:
         walked.unpersist()
-    return _raw_result(lake.read_raw(spark, root, [run_date]))
+    line = F.from_json("line", "doc_key string, series_id string", {"mode": "FAILFAST"})
+    return lake.read_raw_lines(spark, lake_root, [run_date]).select(
+        line.alias("head"), api_documents.body_of_line(F.col("line")).alias("body")).select("head.*", "body")
+
+
+def ingest_day_from_api(spark: SparkSession, base_url: str, run_date: str,
+                        lake_root: str | None = None, transport=api.http_transport,
+                        concurrency: int | None = None, fetch_id: str | None = None) -> DataFrame:
+    """Fetch one run date from the station API on executors, then ingest it.
+
+    Replies are recorded under ``{lake}/landing``.  A fetch that stopped goes on
+    where it was if its ``fetch_id`` is given again (the log names it); by
+    default everything is fetched anew.
+    """
+    validate_run_date(run_date)
+    use_utc(spark)
+    root = _lake_root(spark, lake_root)
+    fetch_id = fetch_id or uuid.uuid4().hex
+    log.info("ingest %s: fetch id %s", run_date, fetch_id)
+    replies = api.fetch_day(spark, api.http_sender(base_url, transport, concurrency=concurrency), run_date,
+                            f"{root}/landing/date={run_date}/fetch={fetch_id}")
+    return ingest_replies(replies, run_date, root)
 
 
 def raw_json_encode(spark: SparkSession, tables_dir: str,
@@ -153,34 +194,64 @@ def current_documents(tables: ApiTables, run_date: str | None = None) -> DataFra
     return clean_ops.parse_bodies(clean_ops.archive_current_versions(docs))
 
 
+def _with_reason(docs: DataFrame) -> DataFrame:
+    """Documents whose body does not parse are set aside; whatever else they hold, the others are cleaned."""
+    return docs.withColumn("reason", F.when(~F.col("parsed"), F.lit("unparsable")))
+
+
+def _report_rejects(counts: dict[str, int], what: str) -> None:
+    if counts[lake.SET_ASIDE]:
+        log.warning("%s: %d documents set aside", what, counts[lake.SET_ASIDE])
+
+
 def clean_day(spark: SparkSession, tables_dir: str, run_date: str = DEFAULT_ARCHIVE_DATE,
               lake_root: str | None = None) -> DataFrame:
     """Flatten one run date's current raw documents into the clean layer.
 
-    The day fails if a current body does not parse.  An empty day still
-    writes a readable empty table.  Returns the stored clean rows.
+    A body that does not parse gives no rows: the document is set aside and
+    reported (``lake.read_rejected``), and the others are cleaned.  An empty
+    day still writes a readable empty table.  Returns the stored clean rows.
     """
     validate_run_date(run_date)
     use_utc(spark)
     root = _lake_root(spark, lake_root)
-    docs = current_documents(ApiTables(spark, tables_dir), run_date)
-    docs = docs.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        bad = docs.where(~F.col("parsed")).count()
-        if bad:
-            raise DayFailed(f"{run_date}: {bad} current raw documents do not parse")
-        lake.write_clean_day(clean_ops.clean_rows(docs), root, run_date)
-    finally:
-        docs.unpersist()
+    docs = _with_reason(current_documents(ApiTables(spark, tables_dir), run_date))
+    counts, _ = lake.write_clean(clean_ops.clean_and_rejected(docs), root, [run_date])
+    _report_rejects(counts, run_date)
     return lake.read_clean(spark, root, [run_date])
 
 
+def clean_days(spark: SparkSession, days: list[str], root: str) -> int:
+    """Clean the stored raw documents of ``days``; returns the clean rows written.
+
+    The raw layer keeps a day's documents in few files, so its clean rows are
+    written as they are parsed, without a shuffle.
+    """
+    docs = lake.read_raw(spark, root, days).select(
+        F.col("date").alias("run_date"), "doc_key", F.lit(None).cast("long").alias("version_id"),
+        F.col("line").alias("body"), F.col("body").alias("doc"), F.lit(None).cast("string").alias("reason"))
+    return lake.write_clean(clean_ops.clean_and_rejected(docs, "run_date"), root, days)[0][lake.CLEANED]
+
+
+def mart_days(spark: SparkSession, days: list[str], root: str) -> int:
+    """Average the clean rows of ``days`` into the mart; returns the rows written."""
+    return lake.write_mart(daily_avg(lake.read_clean(spark, root, days), by_date=len(days) > 1), root, days)
+
+
+def publish_days(spark: SparkSession, days: list[str], root: str, warehouse: Warehouse) -> None:
+    """Replace the warehouse tables of ``days`` by their mart rows."""
+    mart = lake.read_mart(spark, root, days)
+    table = F.concat(F.lit(WAREHOUSE_TABLE_PREFIX), F.translate("date", "-", "_"))
+    warehouse.replace_tables(warehouse_rows(mart.withColumn("table", table), "table"),
+                             [warehouse_table_name(d) for d in days])
+
+
 def mart_day(spark: SparkSession, tables_dir: str, run_date: str = DEFAULT_ARCHIVE_DATE,
              lake_root: str | None = None) -> DataFrame:
     """Clean the day, then average its clean rows per station and phenomenon into the mart."""
     root = _lake_root(spark, lake_root)
-    clean = clean_day(spark, tables_dir, run_date, root)
-    lake.write_mart_day(daily_avg(clean), root, run_date)
+    clean_day(spark, tables_dir, run_date, root)
+    mart_days(spark, [run_date], root)
     return lake.read_mart(spark, root, [run_date]).select(*MART.fieldNames())
 
 
@@ -216,52 +287,54 @@ def egress_day(spark: SparkSession, tables_dir: str, run_date: str = DEFAULT_ARC
 
 # ---- whole archive ----------------------------------------------------------------
 
-def rebuildable_documents(tables: ApiTables) -> tuple[DataFrame, DataFrame]:
-    """(documents of dates whose current bodies all parse, failed dates).
+def _archive_rows(tables: ApiTables) -> DataFrame:
+    """Clean rows and rejected documents of the whole archive, with the ``run_date`` of their keys.
 
-    A date fails when any of its current bodies does not parse.  The failed
-    dates are found with a partial aggregation (one row per date), so a date
-    holding most of the archive never meets in one task; the small date
-    table is then broadcast to filter the documents.
+    Current versions are put in the order of their keys, which begin with the
+    date, before they are parsed: each task then holds few dates, and the
+    sample that sets its limits parses nothing.
     """
-    docs = current_documents(tables).withColumn(
+    current = clean_ops.archive_current_versions(tables.raw_documents).repartitionByRange("doc_key")
+    docs = _with_reason(clean_ops.parse_bodies(current)).withColumn(
         "run_date", clean_ops.run_date_of_key(F.col("doc_key")))
-    failed = (docs.groupBy("run_date")
-              .agg(F.bool_and("parsed").alias("ok")).where(~F.col("ok")).select("run_date"))
-    good = docs.join(F.broadcast(failed), "run_date", "left_anti")
-    return good, failed
+    return clean_ops.clean_and_rejected(docs, "run_date")
 
 
 def station_daily_avg(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Daily average per station and phenomenon over every date of the raw archive."""
+    """Daily average per station and phenomenon over every date of the raw archive.
+
+    Dates with an unparsable current body are left out.  The archive is parsed
+    once: sums of all dates are stored, then those of failed dates dropped.
+    """
     use_utc(spark)
-    good, _ = rebuildable_documents(ApiTables(spark, tables_dir))
-    return daily_avg(clean_ops.clean_rows(good), by_date=True).select(
-        "date", *MART.fieldNames())
+    sums = _archive_rows(ApiTables(spark, tables_dir)).groupBy("run_date", "outcome", "date", *MART_KEYS).agg(
+        F.sum("measurement_value").alias("total"), F.count("measurement_value").alias("n")).checkpoint()
+    failed = [r.run_date for r in sums.where("outcome = 'rejected'").select("run_date").distinct().collect()]
+    return sums.where(~F.col("run_date").isin(failed)).groupBy("date", *MART_KEYS).agg(
+        F.try_divide(F.sum("total"), F.sum("n")).alias("average_measurement"))
 
 
 def clean_rebuild_from_raw(spark: SparkSession, tables_dir: str,
                            lake_root: str | None = None) -> DataFrame:
     """Rebuild the clean layer for every run date held in the raw archive.
 
-    Each date is handled as ``clean_day`` would: a date with an unparsable
-    current body fails and is reported without stopping the others.  Writes
-    the clean layer by the run date of the keys, replacing only rebuilt dates;
-    one whose documents hold no samples becomes an empty day.
+    A date with an unparsable current body fails: it is reported, its clean
+    layer stays as it was, and the other dates are replaced.  One whose
+    documents hold no samples becomes an empty day.  The archive is parsed and
+    written once; only then are the dates that did not fail made current.
     """
     use_utc(spark)
     root = _lake_root(spark, lake_root)
-    good, failed = rebuildable_documents(ApiTables(spark, tables_dir))
-    failed_days = sorted(r[0] for r in failed.collect())
-    if failed_days:
-        log.warning("clean rebuild: %d dates failed: %s", len(failed_days), failed_days)
-    rebuilt = {r.run_date: r.samples for r in good.groupBy("run_date").agg(F.coalesce(
-        F.max(F.size("doc.properties.timeseries.values") > 0), F.lit(False)).alias("samples")).collect()}
-    lake.write_clean_days(clean_ops.clean_rows(good, "run_date"), root)
-    lake.empty_days(spark, root, lake.CLEAN_LAYER, sorted(d for d, samples in rebuilt.items() if not samples))
-    if not rebuilt:
-        return spark.createDataFrame([], CLEAN)
-    return lake.read_clean(spark, root, sorted(rebuilt))
+    tables = ApiTables(spark, tables_dir)
+    days = {r[0] for r in tables.raw_documents.select(
+        clean_ops.run_date_of_key(F.col("doc_key"))).distinct().collect()}
+    _, version = lake.write_clean(_archive_rows(tables), root, sorted(days), publish=False)
+    failed = lake.days_with_rejects(spark, root, version)
+    if failed:
+        log.warning("clean rebuild: %d dates failed: %s", len(failed), sorted(failed))
+    rebuilt = sorted(days - failed)
+    lake.layer(spark, root, lake.CLEAN_LAYER).publish(version, rebuilt)
+    return lake.read_clean(spark, root, rebuilt)
 
 
 def raw_archive_current_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -272,15 +345,23 @@ def raw_archive_current_versions(spark: SparkSession, tables_dir: str) -> DataFr
 
 def raw_document_validation(spark: SparkSession, tables_dir: str,
                             lake_root: str | None = None) -> DataFrame:
-    """Check every current raw document; quarantine the ones that cannot be cleaned.
+    """Check every current raw document and clean the ones that pass.
 
-    Rejected documents are written with their reason to the quarantine
-    table ``{lake}/quarantine/documents``; the result lists every document.
+    Valid documents go to the clean layer.  The others are set aside with
+    their reason beside the clean rows of their day (``lake.read_rejected``).
+    The result lists every document.
     """
     use_utc(spark)
     root = _lake_root(spark, lake_root)
-    checked = clean_ops.validate_documents(current_documents(ApiTables(spark, tables_dir)))
-    checked = checked.select("doc_key", "version_id", "valid", "reason", "body")
-    (checked.where(~F.col("valid")).select("doc_key", "version_id", "reason", "body")
-     .write.mode("overwrite").parquet(f"{root}/quarantine/documents"))
-    return checked.select("doc_key", "version_id", "valid", "reason")
+    tables = ApiTables(spark, tables_dir)
+    current = clean_ops.archive_current_versions(tables.raw_documents).repartitionByRange("doc_key")
+    checked = clean_ops.validate_documents(clean_ops.parse_bodies(current)).withColumn(
+        "run_date", clean_ops.run_date_of_key(F.col("doc_key")))
+    days = {r[0] for r in tables.raw_documents.select(
+        clean_ops.run_date_of_key(F.col("doc_key"))).distinct().collect()}
+    counts, _ = lake.write_clean(clean_ops.clean_and_rejected(checked, "run_date"), root, sorted(days))
+    _report_rejects(counts, "validation")
+    rejected = lake.read_rejected(spark, root, sorted(days)).select("doc_key", "reason")
+    newest = F.max_by("version_id", F.struct("landed_at", "version_id")).alias("version_id")
+    return tables.raw_documents.groupBy("doc_key").agg(newest).join(rejected, "doc_key", "left").select(
+        "doc_key", "version_id", F.col("reason").isNull().alias("valid"), "reason")

@@ -614,8 +614,8 @@ SELECT mp.run_date, mp.station_id, mp.phenomenon_id, mp.mean_value AS observed,
 FROM mp LEFT JOIN agg USING (run_date, phenomenon_id, station_id)
 """
 
-# Current archive versions, parsed; a date fails when any current body of it
-# does not parse.
+# Clean rows of the current archive versions that parse.  Jobs over the whole
+# archive leave out dates with a current body that does not.
 _ARCHIVE = """
 cur AS (
   SELECT * FROM raw_documents
@@ -627,13 +627,10 @@ parsed AS (
 failed AS (
   SELECT key_date FROM parsed GROUP BY key_date HAVING bool_or(j IS NULL)
 ),
-good AS (
-  SELECT * FROM parsed WHERE key_date NOT IN (SELECT key_date FROM failed)
-),
 elements AS (
   SELECT doc_key, key_date, j,
          unnest(json_extract(j, '$.properties.timeseries.values[*]')) AS v
-  FROM good
+  FROM parsed WHERE j IS NOT NULL
 ),
 clean AS (
   SELECT TRY_CAST(json_extract_string(j, '$.geometry.coordinates[0]') AS DOUBLE) AS coordinate_x,
@@ -667,7 +664,7 @@ _ARCHIVE_DATE = "2024-02-26"
 
 CLEAN_REBUILD_FROM_RAW_SQL = f"""
 WITH {_ARCHIVE}
-SELECT * EXCLUDE (key_date) FROM clean
+SELECT * EXCLUDE (key_date) FROM clean WHERE key_date NOT IN (SELECT key_date FROM failed)
 """
 
 CLEAN_DAY_SQL = f"""
@@ -679,7 +676,7 @@ STATION_DAILY_AVG_SQL = f"""
 WITH {_ARCHIVE}
 SELECT date, phenomenon_id, phenomenon_label, coordinate_x, coordinate_y, station_label,
        station_id, avg(measurement_value) AS average_measurement
-FROM clean GROUP BY ALL
+FROM clean WHERE key_date NOT IN (SELECT key_date FROM failed) GROUP BY ALL
 """
 
 MART_DAY_SQL = f"""

@@ -2,11 +2,14 @@
 made-up replies from memory instead of the network."""
 
 import json
+import os
+import uuid
 
 import pytest
 
 from sensorlake.plans import daily
-from sensorlake.sources.api import FetchFailed, fetch
+from sensorlake.sources import lake
+from sensorlake.sources.api import FetchFailed, fetch, fetch_report, http_sender, replies
 
 RUN = "2023-11-22"
 END = 1_700_611_200_000
@@ -64,24 +67,71 @@ def test_fetch_then_ingest(spark, scratch):
     assert set(got) == {f"{RUN}/101/8.json", f"{RUN}/101/5.json"}
     # 9002 comes after 9003 in the station's series map, so it wins the shared key
     assert got[f"{RUN}/101/8.json"].series_id == "9002"
-    raw = spark.read.text(f"{scratch}/raw/date={RUN}").collect()
-    for r in raw:
-        properties = json.loads(r.value)["body"]["properties"]
+    for r in got.values():
+        properties = json.loads(r.body)["properties"]
         assert (properties["network"], properties["height"]) == ("net-1", 5)
         assert properties["owner"] == {"name": "city", "since": [1999, None]}
 
 
 def test_requests_are_spread_over_tasks(spark, scratch):
     requests = spark.range(400).selectExpr("'series' AS kind", "string(id) AS target_id", "'stations/' AS path")
-    fetch(requests, "http://api/", scratch, transport=serve)
-    files = spark.read.parquet(scratch).select("_metadata.file_name").distinct().count()
+    assert fetch(requests, http_sender("http://api/", serve), scratch) == 0
+    files = replies(spark, scratch).select("_metadata.file_name").distinct().count()
     assert files == spark.sparkContext.defaultParallelism
 
 
-def test_failed_request_fails_the_job(spark, scratch):
+def test_failed_request_fails_the_day(spark, scratch):
     def broken(url, timeout):
         return (503, "") if "9002" in url else serve(url, timeout)
-    with pytest.raises(Exception) as err:
-        daily.ingest_day_from_api(spark, "http://api/", RUN, lake_root=scratch,
-                                  transport=broken)
-    assert "9002" in str(err.value) or FetchFailed.__name__ in str(err.value)
+    with pytest.raises(FetchFailed, match="9002"):
+        daily.ingest_day_from_api(spark, "http://api/", RUN, lake_root=scratch, transport=broken)
+    assert lake.layer(spark, scratch, lake.RAW).current() == {}
+
+
+def test_a_restarted_fetch_sends_only_what_is_unanswered(spark, scratch):
+    calls = f"{scratch}/calls"
+    os.makedirs(calls)
+
+    def counting(url, timeout):  # tasks run in other processes, so calls are counted as files
+        name = url.rsplit("/", 1)[1]
+        earlier = len([f for f in os.listdir(calls) if f.startswith(f"{name}.")])
+        open(f"{calls}/{name}.{uuid.uuid4().hex}", "w").close()
+        fails = int(name) % 4  # how many bad replies come first
+        return (200, "{}") if earlier >= fails else (503, "")
+
+    requests = spark.range(40).selectExpr("'series' AS kind", "string(id) AS target_id", "concat('x/', id) AS path")
+    send = http_sender("http://api/", counting)
+    assert fetch(requests, send, f"{scratch}/ledger", attempts=3, quota=33, backoff_s=0, batch=10) > 0
+    assert len(os.listdir(calls)) == 33 == replies(spark, f"{scratch}/ledger").count()
+    assert fetch(requests, send, f"{scratch}/ledger", attempts=3, backoff_s=0) == 0
+    report = {int(r.target_id): (r.n_attempts, r.status, r.answered)
+              for r in fetch_report(requests, f"{scratch}/ledger").collect()}
+    assert report == {i: (min(i % 4 + 1, 3), 503 if i % 4 == 3 else 200, i % 4 < 3) for i in range(40)}
+    assert len(os.listdir(calls)) == sum(n for n, _, _ in report.values())
+    fetch(requests, send, f"{scratch}/ledger", attempts=3)
+    assert len(os.listdir(calls)) == sum(n for n, _, _ in report.values())
+
+
+# made-up field names and values: fields that the ingest knows nothing about
+ODD = {"3": {"slot": 3, "code": "3", "deep": [{"a": None, "b": [1.5, "NaN"]}], "sp ace": None}}
+
+
+def test_unknown_fields_keep_value_and_type(spark, scratch):
+    def odd(url, timeout):
+        status, body = serve(url, timeout)
+        if "stations/101" in url:
+            record = json.loads(body)
+            record["links"] = [None, {"x": 1}]
+            for entry in record["properties"]["timeseries"].values():
+                entry["sensor"] = ODD
+            body = json.dumps(record)
+        return status, body
+    got = {r.doc_key: json.loads(r.body) for r in daily.ingest_day_from_api(
+        spark, "http://api/", RUN, lake_root=scratch, transport=odd).collect()}
+    want = json.loads(odd("http://api/stations/101?expanded=true", 0)[1])
+    entry = want["properties"]["timeseries"]["9002"]
+    entry["values"] = REPLIES[f"timeseries/9002/getData?timespan=PT23H/{RUN}"]["values"]
+    want["properties"] |= {"date": RUN, "timeseries": entry}
+    assert got[f"{RUN}/101/8.json"] == want
+    # the typed reader of the raw layer understands the same documents
+    assert lake.read_raw(spark, scratch, [RUN]).where("body.properties.timeseries.values IS NULL").count() == 0

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from sensorlake.plans import daily, reports
 from sensorlake.schemas import DIMENSIONS
+from sensorlake.sources import lake
 
 RUN = "2023-11-22"
 END_MS = 1_700_611_200_000  # 2023-11-22 00:00 UTC
@@ -94,11 +95,11 @@ def test_ingest_clean_and_mart(spark, golden):
     docs = daily.ingest_day(spark, tables, RUN, lake_root=lake_root)
     assert docs.count() == 6
     # the raw layer doubles as an archive with one version per document
-    raw = spark.read.text(f"{lake_root}/raw/date={RUN}").select(
-        F.get_json_object("value", "$.doc_key").alias("doc_key"),
+    raw = lake.read_raw_lines(spark, lake_root, [RUN]).select(
+        F.get_json_object("line", "$.doc_key").alias("doc_key"),
         F.lit(1).cast("bigint").alias("version_id"),
         F.lit("2023-11-22 02:00:00").cast("timestamp").alias("landed_at"),
-        F.get_json_object("value", "$.body").alias("body"))
+        F.get_json_object("line", "$.body").alias("body"))
     raw.write.parquet(f"{tables}/raw_documents.parquet")
     clean = daily.clean_day(spark, tables, RUN, lake_root=lake_root)
     assert clean.count() == 9
