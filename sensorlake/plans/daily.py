@@ -39,11 +39,13 @@ class DayFailed(RuntimeError):
     """A run date cannot be processed; nothing was written for it."""
 
 
-def _lake_root(spark: SparkSession, lake_root: str | None) -> str:
+def lake_folder(spark: SparkSession, lake_root: str | None) -> str:
+    """The lake's folder: the given one, or one in the cluster's shared folder."""
     return shared_root(spark, lake_root, "lake")
 
 
-def _warehouse(spark: SparkSession, lake_root: str, warehouse: Warehouse | None) -> Warehouse:
+def default_warehouse(spark: SparkSession, lake_root: str, warehouse: Warehouse | None = None) -> Warehouse:
+    """The given warehouse, or one of Parquet tables in the lake."""
     return warehouse or Warehouse(spark, root=f"{lake_root}/warehouse")
 
 
@@ -86,7 +88,7 @@ def ingest_day(spark: SparkSession, tables_dir: str, run_date: str = DEFAULT_RUN
     """
     validate_run_date(run_date)
     use_utc(spark)
-    root = _lake_root(spark, lake_root)
+    root = lake_folder(spark, lake_root)
     tables = ApiTables(spark, tables_dir)
     n_stations = ingest_ops.catalog_entries(tables.station_catalog, run_date).count()
     log.info("ingest %s: %d stations listed", run_date, n_stations)
@@ -166,7 +168,7 @@ def ingest_day_from_api(spark: SparkSession, base_url: str, run_date: str,
     """
     validate_run_date(run_date)
     use_utc(spark)
-    root = _lake_root(spark, lake_root)
+    root = lake_folder(spark, lake_root)
     fetch_id = fetch_id or uuid.uuid4().hex
     log.info("ingest %s: fetch id %s", run_date, fetch_id)
     replies = api.fetch_day(spark, api.http_sender(base_url, transport, concurrency=concurrency), run_date,
@@ -214,7 +216,7 @@ def clean_day(spark: SparkSession, tables_dir: str, run_date: str = DEFAULT_ARCH
     """
     validate_run_date(run_date)
     use_utc(spark)
-    root = _lake_root(spark, lake_root)
+    root = lake_folder(spark, lake_root)
     docs = _with_reason(current_documents(ApiTables(spark, tables_dir), run_date))
     counts, _ = lake.write_clean(clean_ops.clean_and_rejected(docs), root, [run_date])
     _report_rejects(counts, run_date)
@@ -238,18 +240,19 @@ def mart_days(spark: SparkSession, days: list[str], root: str) -> int:
     return lake.write_mart(daily_avg(lake.read_clean(spark, root, days), by_date=len(days) > 1), root, days)
 
 
-def publish_days(spark: SparkSession, days: list[str], root: str, warehouse: Warehouse) -> None:
-    """Replace the warehouse tables of ``days`` by their mart rows."""
+def publish_days(spark: SparkSession, days: list[str], root: str, warehouse: Warehouse) -> int:
+    """Replace the warehouse tables of ``days`` by their mart rows; returns the rows they hold."""
     mart = lake.read_mart(spark, root, days)
     table = F.concat(F.lit(WAREHOUSE_TABLE_PREFIX), F.translate("date", "-", "_"))
-    warehouse.replace_tables(warehouse_rows(mart.withColumn("table", table), "table"),
-                             [warehouse_table_name(d) for d in days])
+    names = [warehouse_table_name(d) for d in days]
+    warehouse.replace_tables(warehouse_rows(mart.withColumn("table", table), "table"), names)
+    return warehouse.read_tables(names).count()
 
 
 def mart_day(spark: SparkSession, tables_dir: str, run_date: str = DEFAULT_ARCHIVE_DATE,
              lake_root: str | None = None) -> DataFrame:
     """Clean the day, then average its clean rows per station and phenomenon into the mart."""
-    root = _lake_root(spark, lake_root)
+    root = lake_folder(spark, lake_root)
     clean_day(spark, tables_dir, run_date, root)
     mart_days(spark, [run_date], root)
     return lake.read_mart(spark, root, [run_date]).select(*MART.fieldNames())
@@ -278,9 +281,9 @@ def egress_day(spark: SparkSession, tables_dir: str, run_date: str = DEFAULT_ARC
     table's contents after the write.
     """
     table = warehouse_table_name(run_date)
-    root = _lake_root(spark, lake_root)
+    root = lake_folder(spark, lake_root)
     mart_day(spark, tables_dir, run_date, root)
-    wh = _warehouse(spark, root, warehouse)
+    wh = default_warehouse(spark, root, warehouse)
     wh.replace_table(warehouse_rows(lake.read_mart(spark, root, [run_date])), table)
     return wh.read_table(table)
 
@@ -324,7 +327,7 @@ def clean_rebuild_from_raw(spark: SparkSession, tables_dir: str,
     written once; only then are the dates that did not fail made current.
     """
     use_utc(spark)
-    root = _lake_root(spark, lake_root)
+    root = lake_folder(spark, lake_root)
     tables = ApiTables(spark, tables_dir)
     days = {r[0] for r in tables.raw_documents.select(
         clean_ops.run_date_of_key(F.col("doc_key"))).distinct().collect()}
@@ -352,7 +355,7 @@ def raw_document_validation(spark: SparkSession, tables_dir: str,
     The result lists every document.
     """
     use_utc(spark)
-    root = _lake_root(spark, lake_root)
+    root = lake_folder(spark, lake_root)
     tables = ApiTables(spark, tables_dir)
     current = clean_ops.archive_current_versions(tables.raw_documents).repartitionByRange("doc_key")
     checked = clean_ops.validate_documents(clean_ops.parse_bodies(current)).withColumn(

@@ -189,8 +189,8 @@ def late_fetch_report(spark, tables_dir, lateness_hours: float = 24.0) -> DataFr
 
 def sample_validation_quarantine(spark, tables_dir, lake_root: str | None = None) -> DataFrame:
     """Accept or quarantine every sample by rule; both sides are written to the lake."""
-    from sensorlake.plans.daily import _lake_root
-    root = _lake_root(spark, lake_root)
+    from sensorlake.plans.daily import lake_folder
+    root = lake_folder(spark, lake_root)
     checked = quality.sample_validation(_series_samples(spark, tables_dir))
     checked = checked.select("series_id", "sample_ts", "value", "accepted", "reason",
                              "station_id", "run_date", "fetched_at")
@@ -400,8 +400,8 @@ def invalid_sample_classifier(spark, tables_dir, lake_root: str | None = None) -
     model) and kept under ``{lake}/models/invalid_sample``.
     """
     from sensorlake.operators.models import invalid_sample_scores
-    from sensorlake.plans.daily import _lake_root
-    root = _lake_root(spark, lake_root)
+    from sensorlake.plans.daily import lake_folder
+    root = lake_folder(spark, lake_root)
     t = _tables(spark, tables_dir)
     samples = reply_samples(latest_replies(t.series_fetches), dedup=True)
     scored, auc = invalid_sample_scores(samples, t.validation_flags, CLASSIFIER_CUTOFF_MS,

@@ -18,6 +18,7 @@ import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,9 +49,10 @@ class PartedTable:
 
     def publish(self, version: str, parts: Iterable[str]) -> None:
         """Make ``version`` the current one of ``parts``; parts it holds no rows of become empty."""
-        entries = [(part, version) for part in parts]
-        if entries:
-            self.spark.createDataFrame(entries, _LOG).coalesce(1).write.mode("append").parquet(f"{self.path}/log")
+        parts = list(parts)
+        if parts:
+            entries = pa.table({"part": parts, "version": [version] * len(parts)})
+            self.spark.createDataFrame(entries).coalesce(1).write.mode("append").parquet(f"{self.path}/log")
 
     def current(self) -> dict[str, str]:
         """The current version of every part."""
