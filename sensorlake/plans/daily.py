@@ -20,6 +20,7 @@ from sensorlake.functions.keys import WAREHOUSE_TABLE_PREFIX, warehouse_table_na
 from sensorlake.operators import api_documents
 from sensorlake.operators import clean as clean_ops
 from sensorlake.operators import ingest as ingest_ops
+from sensorlake.operators.inventory import field_inventory
 from sensorlake.operators.marts import station_daily_avg as daily_avg
 from sensorlake.operators.records import ingest_walk
 from sensorlake.schemas import DIMENSIONS, MART, MART_KEYS
@@ -368,3 +369,9 @@ def raw_document_validation(spark: SparkSession, tables_dir: str,
     newest = F.max_by("version_id", F.struct("landed_at", "version_id")).alias("version_id")
     return tables.raw_documents.groupBy("doc_key").agg(newest).join(rejected, "doc_key", "left").select(
         "doc_key", "version_id", F.col("reason").isNull().alias("valid"), "reason")
+
+
+def raw_field_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every field that occurs in the raw archive, older versions included, with its JSON types and dates."""
+    docs = ApiTables(spark, tables_dir).raw_documents
+    return field_inventory(docs.select(clean_ops.run_date_of_key(F.col("doc_key")).alias("date"), "body"))

@@ -951,3 +951,16 @@ SELECT run_date, station_id, sample_ts,
 FROM samples WHERE ok AND phenomenon_id IN (5, 6001, 8, 71, 1)
 GROUP BY ALL
 """
+
+VALIDATED_DAILY_AVG_SQL = f"""
+WITH {_SAMPLES},
+verdicts AS (
+  SELECT series_id, sample_ts, is_invalid = 1 AS rejected FROM validation_flags
+  QUALIFY row_number() OVER (PARTITION BY series_id, sample_ts ORDER BY flagged_at DESC) = 1
+)
+SELECT run_date, station_id, phenomenon_id, count(*) AS n_values,
+       count(*) FILTER (WHERE coalesce(rejected, false)) AS n_rejected,
+       avg(value) AS provisional_mean, avg(value) FILTER (WHERE NOT coalesce(rejected, false)) AS validated_mean
+FROM samples LEFT JOIN verdicts USING (series_id, sample_ts)
+WHERE ok GROUP BY ALL
+"""

@@ -139,6 +139,14 @@ def fetch_report(requests: DataFrame, ledger: str) -> DataFrame:
             "n_attempts": F.coalesce("n_attempts", F.lit(0)), "answered": F.coalesce("answered", F.lit(False))})
 
 
+def series_report(requests: DataFrame, ledger: str) -> DataFrame:
+    """How each series' samples were fetched: attempts, last status, whether answered, and samples received."""
+    samples = F.from_json("body", "struct<values:array<variant>>")["values"]
+    return fetch_report(requests, ledger).select(
+        F.col("target_id").alias("series_id"), "n_attempts", "status", "answered",
+        F.coalesce(F.size(samples), F.lit(0)).alias("n_samples"))
+
+
 def _complete(requests: DataFrame, send: Send, ledger: str, attempts: int, backoff_s: float) -> DataFrame:
     """All good replies to ``requests``; raises ``FetchFailed`` if one is missing."""
     fetch(requests, send, ledger, attempts, backoff_s=backoff_s)
