@@ -9,24 +9,29 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sensorlake.functions.dates import validate_run_date
 from sensorlake.functions.time import epoch_ms_to_timestamp, utc_datetime_text
 from sensorlake.operators import measures, quality, stations, timeseries
+from sensorlake.operators import clean as clean_ops
 from sensorlake.operators import ingest as ingest_ops
 from sensorlake.operators import records as record_ops
 from sensorlake.operators.replies import (latest_replies, reply_samples, station_samples)
-from sensorlake.plans.daily import DEFAULT_RUN_DATE, ingest_documents
+from sensorlake.plans.daily import DEFAULT_RUN_DATE, ingest_documents, lake_folder
 from sensorlake.session import use_utc
+from sensorlake.sources import lake
+from sensorlake.sources.snapshots import PartedTable
 from sensorlake.sources.tables import ApiTables
 
 # 2024-04-15 00:00 UTC, the default instant for as-of lookups.
 DEFAULT_AS_OF_MS = 1_713_139_200_000
 
 
-def _tables(spark: SparkSession, tables_dir: str) -> ApiTables:
+def _tables(spark: SparkSession, tables_dir: str | ApiTables) -> ApiTables:
+    """The tables of a folder; reports also take opened tables, such as stored replies."""
     use_utc(spark)
-    return ApiTables(spark, tables_dir)
+    return tables_dir if isinstance(tables_dir, ApiTables) else ApiTables(spark, tables_dir)
 
 
 def _samples(spark: SparkSession, tables_dir: str, dedup: bool = False) -> DataFrame:
@@ -188,17 +193,26 @@ def late_fetch_report(spark, tables_dir, lateness_hours: float = 24.0) -> DataFr
 
 
 def sample_validation_quarantine(spark, tables_dir, lake_root: str | None = None) -> DataFrame:
-    """Accept or quarantine every sample by rule; both sides are written to the lake."""
-    from sensorlake.plans.daily import lake_folder
+    """Accept or quarantine every sample by rule.
+
+    Accepted samples replace their run dates in the clean layer.  The others go
+    to the table ``{lake}/quarantine`` with the first rule they broke.  Samples
+    are checked and stored once; everything else is read from there.
+    """
     root = lake_folder(spark, lake_root)
-    checked = quality.sample_validation(_series_samples(spark, tables_dir))
-    checked = checked.select("series_id", "sample_ts", "value", "accepted", "reason",
-                             "station_id", "run_date", "fetched_at")
-    (checked.where(~F.col("accepted")).drop("accepted")
-     .write.mode("overwrite").parquet(f"{root}/quarantine/samples"))
-    (checked.where(F.col("accepted")).drop("accepted", "reason")
-     .write.mode("overwrite").partitionBy("run_date").parquet(f"{root}/accepted_samples"))
-    return checked.select("series_id", "sample_ts", "value", "accepted", "reason")
+    tables = _tables(spark, tables_dir)
+    checked = quality.sample_validation(_series_samples(spark, tables_dir)).select(
+        "series_id", "sample_ts", "value", "accepted", "reason", "station_id", "run_date", "fetched_at")
+    quarantine = PartedTable(spark, f"{root}/quarantine", "accepted")
+    version = quarantine.new_version()
+    checked.write.partitionBy("accepted").parquet(quarantine.folder(version))
+    quarantine.publish(version, ["false"])  # accepted samples are only passed on
+    stored = quarantine.read_version(T.StructType([f for f in checked.schema if f.name != "accepted"]), version)
+    accepted = stored.where("accepted = 'true'")
+    days = sorted(r.day for r in accepted.select(F.date_format("run_date", "yyyy-MM-dd").alias("day")).distinct().collect())
+    rows = clean_ops.clean_rows_of_samples(accepted, tables.station_details)
+    lake.write_clean(rows.repartitionByRange("run_date", "phenomenon_id", "station_id"), root, days)
+    return stored.select("series_id", "sample_ts", "value", F.col("accepted").cast("boolean").alias("accepted"), "reason")
 
 
 def stuck_sensor_detection(spark, tables_dir, min_length: int = 6) -> DataFrame:
@@ -400,7 +414,6 @@ def invalid_sample_classifier(spark, tables_dir, lake_root: str | None = None) -
     model) and kept under ``{lake}/models/invalid_sample``.
     """
     from sensorlake.operators.models import invalid_sample_scores
-    from sensorlake.plans.daily import lake_folder
     root = lake_folder(spark, lake_root)
     t = _tables(spark, tables_dir)
     samples = reply_samples(latest_replies(t.series_fetches), dedup=True)

@@ -1,9 +1,13 @@
 """What counts as one JSON body, and label white space."""
 
+import json
+
 from pyspark.sql import functions as F
 
 from sensorlake.functions.text import normal_label
 from sensorlake.operators.clean import parse_bodies
+from sensorlake.operators.ingest import encode_documents
+from sensorlake.schemas import DIMENSIONS, SAMPLES
 
 
 def test_one_json_value(spark):
@@ -17,3 +21,20 @@ def test_one_json_value(spark):
 def test_unicode_blanks_in_labels(spark):
     row = spark.range(1).select(normal_label(F.lit(" Main　 Street ")).alias("x")).first()
     assert row.x == "main street"
+
+
+def test_unknown_properties_with_line_breaks(spark):
+    # made-up station properties, written over several lines
+    dims = {d: ("1", d) for d in DIMENSIONS}
+    docs = spark.createDataFrame(
+        [(k, "7", "North", "2024-01-01", "Point", [1.0, 2.0], "9", extra) for k, extra in enumerate(
+            ['\n\t{"a": 1,\r\n "b": "x y"}\n', " {} ", "\n", None, '{"a":1}'])],
+        "doc_key long, station_id string, station_label string, date string, geometry_type string, "
+        "coordinates array<double>, series_id string, extra string")
+    for d, (ident, label) in dims.items():
+        docs = docs.withColumn(d, F.struct(F.lit(ident).alias("id"), F.lit(label).alias("label")))
+    encoded = encode_documents(docs.withColumn("values", F.array().cast(SAMPLES)))
+    properties = {r.doc_key: json.loads(r.line)["body"]["properties"] for r in encoded.collect()}
+    assert all("\n" not in r.line for r in encoded.select("line").collect())
+    assert (properties[0]["a"], properties[0]["b"], properties[4]["a"]) == (1, "x y", 1)
+    assert set(properties[1]) == set(properties[2]) == set(properties[3]) == {"id", "label", "date", "timeseries"}
