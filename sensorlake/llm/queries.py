@@ -30,7 +30,9 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Text measures of every document and whether the quality rules keep it."""
     docs = table(spark, folder, "documents").select("doc_id", "text")
-    return rules.judge(docs).drop("text")
+    judged = rules.judge(docs).drop("text")
+    first = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
+    return judged.select(*first, *[c for c in judged.columns if c not in first])
 
 
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:

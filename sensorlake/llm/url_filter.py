@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from sensorlake.llm.storage import materialize
 
-#: Path segments that get a level of their own; the rest of a path is one wildcard.
-DEPTH = 4
+#: Levels of the tree: path segments get one each, what follows the last but one shares the last.
+DEPTH = 5
 #: A segment is variable if a node has more children than this, with few pages each.
 CHILDREN, PAGES_EACH = 16, 4
 
@@ -44,37 +44,46 @@ def matching_rule(rules: Sequence[tuple[str, str, str]]) -> Column:
 
 
 def path_templates(shapes: DataFrame) -> DataFrame:
-    """Template of every ``(host, shape)``, from counts ``pages, labelled, blocked``."""
+    """Template of every ``(host, shape)``, from counts ``pages, labelled, blocked``.
+
+    Branches with and without labelled pages never share a template, so what a
+    rule says about one section of a site is not carried over to the others.
+    """
     tree = shapes.withColumn("_parts", F.split("shape", "/")).withColumn("template", F.lit(""))
     for level in range(1, DEPTH + 1):
-        tree = tree.withColumn("_part", F.get("_parts", F.lit(level)))
+        part = F.get("_parts", F.lit(level))
+        if level == DEPTH:
+            part = F.when(part.isNotNull(), F.array_join(F.slice("_parts", level + 1, F.size("_parts")), "/"))
+        tree = tree.withColumn("_part", part)
         branches = tree.where("_part IS NOT NULL").groupBy("host", "template", "_part").agg(
             *[F.sum(c).alias(c) for c in ("pages", "labelled", "blocked")])
-        node = Window.partitionBy("host", "template")
+        node = Window.partitionBy("host", "template", F.col("labelled") > 0)
         many = (F.count(F.lit(1)).over(node) > CHILDREN) & (
             F.sum("pages").over(node) < PAGES_EACH * F.count(F.lit(1)).over(node))
         # Siblings in the order of their shares merge while neighbours differ by less than two standard errors.
         rate = (F.col("blocked") + 1) / (F.col("labelled") + 2)
-        order = node.orderBy(F.col("labelled") > 0, "_rate", "_part")
+        order = node.orderBy("_rate", "_part")
         near = F.sqrt(F.col("_rate") * (1 - F.col("_rate")) * (1 / (F.col("labelled") + 2) + 1 / (F.col("_n") + 2)))
         apart = F.coalesce((F.col("labelled") == 0) | (F.col("_n") == 0) | (
             F.col("_rate") - F.col("_last") > 2 * near), F.lit(True))
         merged = branches.withColumns({"_many": many, "_rate": rate}).withColumns({
             "_last": F.lag("_rate").over(order), "_n": F.lag("labelled").over(order)}).withColumn(
             "_group", F.sum(apart.cast("int")).over(order))
-        named = merged.withColumn("_name", F.when(F.col("_many"), "*").otherwise(
-            F.min("_part").over(Window.partitionBy("host", "template", "_group"))))
+        same = Window.partitionBy("host", "template", F.col("labelled") > 0, "_group")
+        wild = F.when(F.col("labelled") > 0, "*labelled*").otherwise("*")
+        named = merged.withColumn("_name", F.when(F.col("_many"), wild).otherwise(F.min("_part").over(same)))
         tree = tree.join(named.select("host", "template", "_part", "_name"), ["host", "template", "_part"], "left")
         tree = tree.withColumn("template", F.when(F.col("_name").isNull(), F.col("template")).otherwise(
             F.concat("template", F.lit("/"), "_name"))).drop("_part", "_name")
-    deeper = F.size("_parts") > DEPTH + 1
-    return tree.withColumn("template", F.concat("template", F.when(deeper, "/**").otherwise(""))).drop("_parts")
+    return tree.drop("_parts")
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]], reject: float = 0.8) -> DataFrame:
     """``(page_id, host, path, rule, verdict, template)`` for every page.
 
-    A fitting rule decides.  Pages with one are also the labelled examples:
+    A fitting rule decides.  Pages with one are also the only labelled examples,
+    so the tree decides about pages that share a template with some of them,
+    such as the address of a blocked section without its last slash:
     where the smoothed share of blocked pages, ``(blocked + 1) / (labelled +
     2)``, of a template reaches ``reject``, its other pages are blocked too.
     All others are allowed, null and malformed addresses included.

@@ -23,5 +23,16 @@ def test_verdicts(spark):
     assert len(got) == len(rows)
     by_id = {r.page_id: (r.host, r.path, r.rule, r.verdict) for r in got}
     assert {u: by_id[i] for i, u in enumerate(urls)} == urls
-    assert {r.template for r in got if r.page_id >= 200} == {"/*/*/*/*/**"}
+    assert {r.template for r in got if r.page_id >= 200} == {"/*/*/*/*/*/*/*"}
     assert judge_urls(spark.createDataFrame([], "page_id long, url string"), ()).count() == 0
+
+
+def test_sections_beside_a_blocked_one_stay(spark):
+    sections = ["about", "news", *(f"section{chr(97 + i)}" for i in range(16))]
+    urls = [f"http://site.com/{s}/{i}" for s in sections for i in range(2)]
+    urls += [f"http://site.com/x/{i}" for i in range(3)] + [f"http://site.com/a/b/c/d/{e}/{i}" for e in "xy" for i in range(9)]
+    rules = (("block", "site.com", "/x/"), ("block", "site.com", "/a/b/c/d/x/"))
+    got = {r.path: r.verdict for r in judge_urls(
+        spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), rules).collect()}
+    assert {p for p, verdict in got.items() if verdict == "block"} == {
+        p for p in got if p.startswith(("/x/", "/a/b/c/d/x/"))}
