@@ -42,7 +42,7 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     more than twice.
     """
     mixed = mixing.mix(table(spark, folder, "documents"), weights=(3, 1, 2), share=1.5, most=2.0)
-    return mixed.withColumn("taken", F.col("copies") * F.col("size"))
+    return mixed.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "copies")
 
 
 def vocabulary_file() -> str:

@@ -1,8 +1,12 @@
 """Targets, rates and rounded copies of a mix."""
 
+import math
+
 import pytest
+from pyspark.sql import functions as F
 
-from sensorlake.llm.mixing import mix
+from sensorlake.llm.mixing import balanced_tilts, mix
+from sensorlake.llm.text import word_count
 
 
 def plain_targets(sizes, weights=(3, 1, 2), share=1.5, most=2.0):
@@ -45,6 +49,25 @@ def test_targets_and_copies(spark):
         assert abs(taken[s] - want[s]) <= longest / 2 + 1e-6
 
 
+def test_rates_are_tilted_by_size(spark):
+    spec = [("a", 1 + i % 40) for i in range(3000)] + [("b", 1 + i % 40) for i in range(3000)]
+    docs = spark.createDataFrame(rows_of(spec), "doc_id long, text string, source string")
+    sizes = docs.select("doc_id", F.concat(F.lit("0"), "source").alias("key"), word_count(F.col("text")).alias("size"))
+    total = sum(n for s, n in spec if s == "a")
+    wanted = {"0a": 1.4, "0b": 0.5}
+    targets = spark.createDataFrame([(k, total, w * total) for k, w in wanted.items()],
+                                    "key string, source_size long, target double")
+    tilts = {r.key: r.tilt for r in balanced_tilts(sizes, targets).collect()}
+    for key, share in wanted.items():  # the mix of least relative entropy: exponential in size, capped, on target
+        words = sum(n * min(2.0, math.exp(tilts[key] * n)) for s, n in spec if "0" + s == key)
+        assert words == pytest.approx(share * total, rel=1e-3)
+    copies = {}
+    for r in mix(docs, weights=(3, 1), share=1.0).collect():  # 1.5 times the words of a, half of those of b
+        copies.setdefault((spec[r.doc_id][0], r["size"] > 20), []).append(r.copies)
+    mean = {k: sum(v) / len(v) for k, v in copies.items()}
+    assert mean["a", True] > mean["a", False] + 0.2 and mean["b", True] < mean["b", False] - 0.2
+
+
 def test_odd_tables(spark):
     schema = "doc_id long, text string, source string, size int, target string"
     assert mix(spark.createDataFrame([], schema)).count() == 0
