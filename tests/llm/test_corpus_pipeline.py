@@ -41,3 +41,17 @@ def test_odd_rows_and_clashing_columns(spark, data_dir):
         assert stage(spark, docs.limit(0), folder).count() == 0
     assert [r.doc_id for r in cp.drop_copies(spark, docs.where("text is not null"), folder).collect()] == [1]
     assert cp.drop_junk(spark, docs, folder).count() == 3
+
+
+def test_no_text_is_lost_to_its_id(spark, data_dir):
+    # made-up texts under missing and shared ids
+    prose = [" ".join(f"{w}{i} the river and the hill" for i in range(30)) for w in ("stone", "water", "cloud", "field")]
+    near = prose[1] + " indeed"
+    rows = [(1, prose[0], "a"), (1, prose[1], "a"), (2, near, "a"), (None, prose[2], "a"), (None, prose[3], "a"), (3, prose[3], "a")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").coalesce(1)
+    kept = cp.drop_copies(spark, docs, "").collect()
+    assert sorted(r.text for r in kept) == sorted(prose)
+    mixed = cp.mix_sources(spark, docs, "").groupBy("text").count().collect()
+    assert {r.text for r in mixed} == {*prose, near}
+    words = sum(len(t.split()) for _, t, _ in rows)
+    assert abs(sum(len(r.text.split()) * r["count"] for r in mixed) - 1.5 * words) <= 100
