@@ -36,18 +36,30 @@ def drop_low_scores(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
     return classifier.score(_whole_rows(docs), model).where("predicted = 1").select("_row.*")
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """The rows (``_doc``), each with a number of its own: ids may be null or shared by different texts."""
+    return materialize(docs.select(F.monotonically_increasing_id().alias("_row"),
+                                   F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_doc")), "rows")
+
+
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
-    kept = near_duplicates.near_duplicates(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    """Keep the first document of each group of near-duplicates.
+
+    Only texts count: a text is kept whatever other text has its id, and rows
+    without words are no copies of each other.
+    """
+    rows = _numbered(docs)
+    groups = near_duplicates.near_duplicates(rows.select(F.col("_row").alias("doc_id"), F.col("_doc.text").alias("text")))
+    return rows.join(groups.where("kept").select(F.col("doc_id").alias("_row")), "_row", "left_semi").select("_doc.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat or leave out documents so that each source gets its share of words."""
-    copies = mixing.mix(docs).where("copies > 0").select("doc_id", F.col("copies").alias("_copies")).distinct()
-    return docs.join(copies, "doc_id").withColumn(
-        "_copies", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int")))).select(
-        *[F.col(f"`{c}`") for c in docs.columns])
+    rows = _numbered(docs)
+    copies = mixing.mix(rows.select(F.col("_row").alias("doc_id"), F.col("_doc.text").alias("text"),
+                                    F.col("_doc.source").alias("source"))).where("copies > 0")
+    return rows.join(copies.select(F.col("doc_id").alias("_row"), "copies"), "_row").select(
+        "_doc", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select("_doc.*")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
