@@ -1,18 +1,25 @@
-"""Finds licence notices in documents.
-
-1. Documents become runs of five words; runs that are in no notice are dropped.
-2. For each notice, what is left is grouped in overlapping windows made to its
-   own length, so that every copy lies whole in one of them.
-3. The share of the notice's runs that the window holds decides.  Where the
-   text of another licence alone would reach that share, most of the runs that
-   tell the two apart must be there as well.
+"""Finds licences in documents: short notices, file headers and whole texts.
+
+1. Documents become runs of five words; runs that are in no template are dropped.
+2. What is left is grouped in overlapping windows, in a size for every length of
+   template, so that each copy lies whole in a window not much longer.
+3. MinHash bands retrieve the templates that a window may hold.
+4. The share of a template's runs that the window holds decides.  Where the text
+   of another licence alone would reach that share, most of the runs that tell
+   the two apart must be there as well.
 """
 
 from __future__ import annotations
 
+import functools
+import math
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sensorlake.llm.storage import materialize
+
 #: Notices as they stand in files and web pages.
 NOTICES = {
     "Apache-2.0": (
@@ -25,11 +32,38 @@ NOTICES = {
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
         "associated documentation files",
     ),
-    "GPL-3.0": ("This work is licensed under the GNU General Public License, version 3.",),
+    "GPL-3.0": (
+        "This work is licensed under the GNU General Public License, version 3.",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
+        "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
+        "option) any later version.",
+    ),
+    "GPL-2.0": (
+        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General "
+        "Public License as published by the Free Software Foundation; either version 2 of the License, or (at your "
+        "option) any later version.",
+    ),
+    "MPL-2.0": (
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was "
+        "not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.",
+    ),
     "CC-BY-NC-4.0": ("Licensed under CC BY-NC 4.0.",),
     "BSD": ("Redistribution and use in source and binary forms, with or without modification, are permitted",),
 }
 RUN = 5
+#: Window sizes grow by this factor.
+GROWTH = 1.5
+#: Bands of one hash each.  A window with 0.8 of a template's runs shares at least 0.28 of all runs that either holds,
+#: even if other templates fill the rest of it, so all bands miss with a chance of 0.72 ** 32 < 0.0001.
+BANDS = 32
+
+
+def templates() -> dict[str, tuple[str, ...]]:
+    """All known texts of each licence: ``NOTICES`` and the whole texts in ``license_texts``."""
+    found = dict(NOTICES)
+    for file in sorted((Path(__file__).parent / "license_texts").glob("*.txt")):
+        found[file.stem] = (*found.get(file.stem, ()), file.read_text(encoding="utf-8"))
+    return found
 
 
 def _words(text: Column) -> Column:
@@ -42,6 +76,17 @@ def _runs(words: str) -> Column:
     return F.transform(starts, lambda x, i: F.xxhash64(x, *[F.get(words, i + k) for k in range(1, RUN)]))
 
 
+def window_size(runs: int) -> int:
+    """Size class of a template: a quarter longer than it at least, for words put in."""
+    return math.ceil(GROWTH ** math.ceil(math.log(max(2.0, 1.25 * runs), GROWTH) - 1e-9))
+
+
+def _bands(runs: str) -> Column:
+    """The least hash of an array's runs under each of ``BANDS`` hash functions."""
+    least = lambda i: F.array_min(F.transform(runs, lambda run: F.xxhash64(run, F.lit(i))))
+    return F.array(*[least(i) for i in range(BANDS)])
+
+
 def _telling(runs: dict[str, set[int]], licenses: dict[str, str], least: float) -> dict[str, list[list[int]]]:
     """For each notice, the runs it has beyond each similar notice of another licence."""
     found = {}
@@ -56,33 +101,48 @@ def find_notices(docs: DataFrame, notices: dict[str, tuple[str, ...]] | None = N
                  least: float = 0.8) -> DataFrame:
     """``(doc_id, license, contained, at_word)`` for each licence found in a document.
 
-    ``contained`` is the largest share of a notice's word runs in one window,
-    and ``at_word`` is where the first of them begins.  Upper case and
+    ``notices`` are the texts to look for, by licence; all of ``templates`` by
+    default.  ``contained`` is the largest share of a text's word runs in one
+    window, and ``at_word`` is where the first of them begins.  Upper case and
     punctuation do not matter.  Null and short texts hold no notice; notices
-    need five words at least.
+    need five words at least.  Rows that share an id are searched one by one.
     """
     spark = docs.sparkSession
-    listed = [(f"{name}/{i}", name, text) for name, texts in (notices or NOTICES).items()
+    listed = [(f"{name}/{i}", name, text) for name, texts in (notices or templates()).items()
               for i, text in enumerate(texts)]
-    # The notices are given by the caller, so their runs are few.
-    rows = spark.createDataFrame(listed, "notice string, license string, text string").withColumn(
-        "w", _words(F.col("text"))).select("notice", "license", _runs("w").alias("runs")).where(
-        F.size("runs") > 0).collect()
+    # The templates are given by the caller, so they are few.  Their words are fetched first: Spark would
+    # otherwise cut the text anew for every run.
+    cut = spark.createDataFrame(listed, "notice string, license string, text string").select(
+        "notice", "license", _words(F.col("text")).alias("w")).collect()
+    rows = spark.createDataFrame(cut, "notice string, license string, w array<string>").select(
+        "notice", "license", _runs("w").alias("runs")).where(F.size("runs") > 0).collect()
     runs = {r.notice: set(r.runs) for r in rows}
     telling = _telling(runs, {r.notice: r.license for r in rows}, least)
-    # A quarter more than the notice's length leaves room for words put in.
-    index = spark.createDataFrame([(run, r.notice, len(r.runs) + len(r.runs) // 4) for r in rows
-                                   for run in runs[r.notice]], "run long, notice string, length int")
-    known = spark.createDataFrame([(r.notice, r.license, len(runs[r.notice]), telling[r.notice]) for r in rows],
-                                  "notice string, license string, size int, telling array<array<long>>")
+    known = spark.createDataFrame(
+        [(r.notice, r.license, window_size(len(r.runs)), sorted(runs[r.notice]), telling[r.notice]) for r in rows],
+        "notice string, license string, length int, wanted array<long>, telling array<array<long>>")
+    vocabulary = known.select(F.explode("wanted").alias("run")).distinct()
+    index = known.select("notice", "length", F.posexplode(_bands("wanted")).alias("band", "least"))
 
     # The outer form keeps Spark from computing the runs a second time to filter empty ones.
-    hits = docs.select("doc_id", _words(F.col("text")).alias("w")).select(
-        "doc_id", F.posexplode_outer(_runs("w")).alias("at", "run")).join(F.broadcast(index), "run")
-    step = F.floor(F.col("at") / F.col("length"))
-    windows = hits.withColumn("window", F.explode(F.array(step, step - 1))).groupBy("doc_id", "notice", "window").agg(
-        F.collect_set("run").alias("found"), F.min("at").alias("at_word"))
+    hits = docs.select("doc_id", F.xxhash64("text").alias("_text"), _words(F.col("text")).alias("w")).select(
+        "doc_id", "_text", F.posexplode_outer(_runs("w")).alias("at", "run")).join(F.broadcast(vocabulary), "run")
+    # Windows are half as long again as their size and begin at every half of it.
+    starts = [F.struct(F.lit(size).alias("length"), (F.floor(2 * F.col("at") / size) - i).alias("window"))
+              for size in sorted({window_size(len(r.runs)) for r in rows}) for i in range(3)]
+    windows = materialize(hits.withColumn("_in", F.explode(F.array(*starts))).groupBy(
+        "doc_id", "_text", "_in.length", "_in.window").agg(
+        F.collect_set("run").alias("found"), F.min("at").alias("at_word")).withColumn(
+        "bands", _bands("found")),
+        "license-windows")
+    place = ["doc_id", "_text", "length", "window"]
+    alike = windows.select(*place, F.posexplode("bands").alias("band", "least")).join(
+        F.broadcast(index), ["length", "band", "least"]).select(*place, "notice").distinct()
+    same = [F.col(f"w.{c}").eqNullSafe(F.col(f"a.{c}")) for c in place]
+    alike = windows.drop("bands").alias("w").join(alike.alias("a"), functools.reduce(lambda x, y: x & y, same)).select(
+        "w.*", "a.notice")
+    held = F.size(F.array_intersect("found", "wanted")) / F.size("wanted")
     told = F.forall("telling", lambda x: F.size(F.array_intersect(x, "found")) * 2 >= F.size(x))
-    return windows.join(F.broadcast(known), "notice").withColumn("contained", F.size("found") / F.col("size")).where(
+    return alike.join(F.broadcast(known.drop("length")), "notice").withColumn("contained", held).where(
         (F.col("contained") >= least) & told).groupBy("doc_id", "license").agg(
         F.max("contained").alias("contained"), F.min("at_word").alias("at_word"))
