@@ -75,6 +75,7 @@ def path_templates(shapes: DataFrame) -> DataFrame:
         tree = tree.join(named.select("host", "template", "_part", "_name"), ["host", "template", "_part"], "left")
         tree = tree.withColumn("template", F.when(F.col("_name").isNull(), F.col("template")).otherwise(
             F.concat("template", F.lit("/"), "_name"))).drop("_part", "_name")
+        tree = materialize(tree, "templates")  # each level reads the last one twice; stored, plans stay small
     return tree.drop("_parts")
 
 
