@@ -30,16 +30,19 @@ def fold_events(events: DataFrame) -> DataFrame:
     Reads ``conv_id, message`` (place in the conversation), ``seq`` (order of
     events), ``event, role, text``.  ``message``, ``edit`` and ``regenerate``
     set the text anew, and ``delta`` adds to what came before.  Null texts
-    count as empty; the last role given holds.
+    count as empty; the last role given holds.  An event that was logged twice
+    counts once.  Where different events share a ``seq``, deltas come last and
+    equal kinds in the order of their texts; a null ``seq`` is before all others.
     """
-    same = Window.partitionBy("conv_id", "message")
-    fresh = F.max(F.when(F.col("event") != "delta", F.col("seq"))).over(same)
-    live = events.withColumn("_from", fresh).withColumn("_piece", F.when(
-        F.col("_from").isNull() | (F.col("seq") >= F.col("_from")), F.coalesce("text", F.lit(""))))
-    pieces = F.sort_array(F.collect_list(F.when(F.col("_piece").isNotNull(), F.struct("seq", "_piece"))))
+    delta = F.col("event").eqNullSafe("delta")
+    log = events.select("conv_id", "message", "role", delta.alias("_delta"), F.struct(
+        "seq", delta.alias("delta"), F.coalesce("text", F.lit("")).alias("text")).alias("_at"))
+    fresh = F.max(F.when(~F.col("_delta"), F.col("_at"))).over(Window.partitionBy("conv_id", "message"))
+    live = log.withColumn("_from", fresh)
+    pieces = F.sort_array(F.collect_set(F.when(F.col("_from").isNull() | (F.col("_at") >= F.col("_from")), F.col("_at"))))
     return live.groupBy("conv_id", "message").agg(
-        F.max_by("role", F.when(F.col("role").isNotNull(), F.col("seq"))).alias("role"),
-        F.array_join(F.transform(pieces, lambda p: p["_piece"]), "").alias("text"))
+        F.max(F.when(F.col("role").isNotNull(), F.struct("_at", "role")))["role"].alias("role"),
+        F.array_join(F.transform(pieces, lambda p: p["text"]), "").alias("text"))
 
 
 def log_of_rows(rows: DataFrame) -> DataFrame:

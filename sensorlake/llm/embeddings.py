@@ -38,9 +38,11 @@ def fit_centres(x: np.ndarray, cells: int, rounds: int = 8) -> np.ndarray:
     return centres
 
 
-def unit_rows(column: pa.Array) -> np.ndarray:
-    x = np.array(column.to_pylist(), np.float64)
-    x = x.reshape(len(column), -1)
+def unit_rows(column: pa.Array, width: int = 0) -> np.ndarray:
+    """Vectors at length 1, as rows of ``width`` numbers or of the longest one's; zeros fill up shorter ones."""
+    size = column.value_lengths().to_numpy()
+    x = np.zeros((len(column), width or size.max(initial=0)))
+    x[np.arange(x.shape[1]) < size[:, None]] = column.flatten().to_numpy()
     x = x / np.abs(x).max(axis=1, keepdims=True)  # squares of very small or large numbers stay in range
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
@@ -50,7 +52,7 @@ def _assign(centres: np.ndarray, slack: float):
         for batch in batches:
             for i in range(0, batch.num_rows, 1000):
                 part = batch.slice(i, 1000)
-                near = unit_rows(part.column(1)) @ centres.T
+                near = unit_rows(part.column(1), centres.shape[1]) @ centres.T
                 row, cell = np.nonzero(near >= near.max(axis=1, keepdims=True) - slack)
                 home = near.argmax(axis=1)[row] == cell
                 yield pa.RecordBatch.from_arrays(
@@ -64,9 +66,10 @@ def _compare(least: float):
     def run(table: pa.Table) -> pa.Table:
         ids, n = table["id"].to_numpy(), table["n"].to_numpy()
         side = table["side"].to_numpy(zero_copy_only=False)
-        x = unit_rows(table["embedding"].combine_chunks())
+        vectors = table["embedding"].combine_chunks()
+        x, size = unit_rows(vectors), vectors.value_lengths().to_numpy()
         a, b = np.flatnonzero(side), np.flatnonzero(~side)
-        found = (x[a] @ x[b].T >= least) & (ids[a][:, None] != ids[b])
+        found = (x[a] @ x[b].T >= least) & (ids[a][:, None] != ids[b]) & (size[a][:, None] == size[b])
         links = found @ n[b]
         u, v = join_labels(found, ids[a], ids[b])
         keep = links > 0
@@ -80,22 +83,24 @@ def near_vectors(vectors: DataFrame, least: float = 0.95, slack: float = 0.2) ->
 
     Two vectors are linked if their cosine is ``least`` or more.  Null, empty
     and zero vectors and those with null or non-finite parts link with
-    nothing.  All others need one length.  A vector visits the cells whose
-    centre's cosine is within ``slack`` of its nearest one's.
+    nothing, and no vector links with one of another length.  A vector visits
+    the cells whose centre's cosine is within ``slack`` of its nearest one's.
+    Rows without an id link with nothing, have no component and are kept.
     """
     finite = lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf"))
     usable = F.coalesce(F.forall("embedding", finite) & F.exists("embedding", lambda v: v != 0), F.lit(False))
+    usable &= F.col("vec_id").isNotNull()
     rows = vectors.select("vec_id", F.when(usable, F.col("embedding")).alias("embedding"))
     good = rows.where("embedding IS NOT NULL")
     classes = materialize(good.groupBy("embedding").agg(
         F.min("vec_id").alias("id"), F.count(F.lit(1)).alias("n")), "vectors")
-    total = classes.count()
+    total, width = classes.agg(F.count(F.lit(1)), F.max(F.size("embedding"))).first()
     if not total:
         return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"),
                            F.lit(True).alias("kept"))
     sample = classes.orderBy(F.xxhash64("id"), "id").limit(SAMPLE).select("embedding").toArrow()
     cells = min(MOST_CELLS, 1 + total // CELL)
-    centres = fit_centres(unit_rows(sample["embedding"].combine_chunks()), cells)
+    centres = fit_centres(unit_rows(sample["embedding"].combine_chunks(), width), cells)
     seats = materialize(classes.select("id", "embedding").mapInArrow(
         _assign(centres, slack), "id long, cell int, home boolean"), "cells")
 
@@ -121,4 +126,4 @@ def near_vectors(vectors: DataFrame, least: float = 0.95, slack: float = 0.2) ->
     return rows.join(result, "embedding", "left").select(
         "vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
         F.coalesce("component_id", "vec_id").alias("component_id")).withColumn(
-        "kept", F.col("vec_id") == F.col("component_id"))
+        "kept", F.col("vec_id").eqNullSafe(F.col("component_id")))

@@ -199,7 +199,8 @@ def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80) -> Data
     Reads ``doc_id`` and ``text`` and returns one row for each row read:
     ``doc_id, n_shingles, component_id`` (the smallest id reachable over
     links) and ``kept`` (true for that id's own row).  Null, empty and blank
-    texts have no shingles and link with nothing.
+    texts have no shingles and link with nothing.  Rows without an id are in no
+    group: they have no component and are kept.
     """
     texts = docs.select("doc_id", "text")
     signed = materialize(texts.mapInArrow(
@@ -225,4 +226,4 @@ def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80) -> Data
         F.min(F.coalesce("component", "first")).alias("component_id"))
     return signed.select("doc_id", "n_shingles").join(top, "doc_id", "left").withColumn(
         "component_id", F.coalesce("component_id", "doc_id")).withColumn(
-        "kept", F.col("component_id") == F.col("doc_id"))
+        "kept", F.col("component_id").eqNullSafe(F.col("doc_id")))

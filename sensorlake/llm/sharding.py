@@ -52,6 +52,15 @@ def assign_shards(docs: DataFrame, limit: int) -> DataFrame:
 
 
 def write_shards(docs: DataFrame, path: str, limit: int) -> None:
-    """Write the documents below ``path`` in one folder ``shard=bits`` per shard."""
-    shards = assign_shards(docs, limit).select("doc_id", F.concat(F.lit("b"), "shard").alias("shard")).distinct()
-    docs.drop("shard").join(shards, "doc_id").repartition("shard").write.partitionBy("shard").parquet(path)
+    """Write the documents below ``path`` in one folder ``shard=b<bits>`` per shard.
+
+    Rows without an id share a shard.  If the documents have a column ``shard``
+    of their own, the folders' name gets underscores in front.
+    """
+    name = "shard"
+    while name in map(str.lower, docs.columns):
+        name = "_" + name
+    shards = assign_shards(docs, limit).select(
+        F.col("doc_id").alias("_id"), F.concat(F.lit("b"), "shard").alias(name)).distinct()
+    placed = docs.join(shards, docs["doc_id"].eqNullSafe(shards["_id"])).drop(shards["_id"])
+    placed.repartition(name).write.partitionBy(name).parquet(path)

@@ -42,3 +42,17 @@ def test_deltas_edits_and_regenerations(spark):
     got = sorted((r.message, r.role, r.text) for r in chat.fold_events(events).collect())
     assert got == [(1, "user", "hi!"), (2, "assistant", "Hey"), (3, "user", "bye")]
     assert chat.digests(chat.render(chat.fold_events(events.limit(0)))).count() == 0
+
+
+def test_repeated_and_tied_events(spark):
+    # made-up log: events logged twice, different events with one number, and events without a number
+    log = [(1, 1, 1, "message", "user", "a"), (1, 1, 1, "message", "user", "a"), (1, 1, 2, "delta", None, "b"),
+           (1, 1, 2, "delta", None, "b"), (1, 1, 3, "delta", None, "b"),
+           (1, 2, 5, "delta", None, "!"), (1, 2, 5, "edit", "assistant", "x"), (1, 2, 5, "edit", "user", "y"),
+           (1, 3, None, "message", "user", "lost"), (1, 3, 1, "delta", None, " and found"), (1, 4, 1, None, None, None)]
+    schema = "conv_id long, message int, seq int, event string, role string, text string"
+    for rows in (log, log[::-1]):
+        got = chat.fold_events(spark.createDataFrame(rows, schema)).collect()
+        assert sorted((r.message, r.role, r.text) for r in got if r.message < 4) == [
+            (1, "user", "abb"), (2, "user", "y!"), (3, "user", "lost and found")]
+        assert [(r.role, r.text) for r in got if r.message == 4] == [(None, "")]

@@ -27,3 +27,25 @@ def test_equal_to_all_pairs(spark, monkeypatch):
     assert {i: got[i] for i in want} == want
     assert all(got[1000 + i] == (0, 1000 + i, True) for i in range(len(odd)))
     assert embeddings.near_vectors(vectors.limit(0)).count() == 0
+
+
+def test_vectors_of_several_lengths(spark):
+    rows = [(1, [1.0, 0.0]), (2, [2.0, 0.01]), (3, [1.0, 0.0, 0.0]), (4, [3.0, 0.0, 0.0]), (5, [1.0]), (6, [0.0, 1.0]),
+            (None, [1.0, 0.0])]
+    got = embeddings.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert [(r.n_links, r.component_id, r.kept) for r in got if r.vec_id is None] == [(0, None, True)]
+    assert sorted((r.vec_id, r.n_links, r.component_id) for r in got if r.vec_id) == [
+        (1, 1, 1), (2, 1, 1), (3, 1, 3), (4, 1, 3), (5, 0, 5), (6, 0, 6)]
+
+
+def test_recall_at_the_default_slack(spark, monkeypatch):
+    monkeypatch.setattr(embeddings, "CELL", 100)
+    rng = np.random.default_rng(4)
+    for width in (8, 64):
+        x = rng.normal(size=(1000, width))
+        x = np.r_[x, np.repeat(x[:500], 4, axis=0) + rng.normal(size=(2000, width)) * 0.18]
+        unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+        links = int((unit @ unit.T >= 0.95).sum()) - len(x)
+        got = embeddings.near_vectors(spark.createDataFrame(
+            [(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>"))
+        assert 0.99 * links <= got.agg({"n_links": "sum"}).first()[0] <= links

@@ -64,6 +64,14 @@ def test_empty_table(spark):
     assert nd.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+def test_rows_without_an_id(spark):
+    text = "one two three four five six seven"
+    rows = [(None, text), (None, None), (4, text), (2, text), (2, "other words")]
+    got = nd.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.component_id or 0, r.kept) for r in got) == [
+        (0, 0, True), (0, 0, True), (2, 2, True), (2, 2, True), (4, 2, False)]
+
+
 def test_components_of_a_long_chain(spark):
     links = [(i, i + 1) for i in range(200)] + [(500, 400), (400, 500), (7, 7), (900, 900)]
     got = dict(connected_components(spark.createDataFrame(links, "x long, y long")).collect())

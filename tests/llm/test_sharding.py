@@ -25,3 +25,12 @@ def test_shards(spark, monkeypatch, scratch):
     assert sharding.assign_shards(docs.limit(0), 10).count() == 0
     sharding.write_shards(docs, f"{scratch}/shards", 20000)
     assert spark.read.parquet(f"{scratch}/shards").count() == len(rows)
+
+
+def test_written_rows_are_whole(spark, scratch):
+    rows = [(i, "x" * 50, f"own {i}") for i in range(40)] + [(None, "lost", "a"), (None, None, None), (3, "again", "b")]
+    sharding.write_shards(spark.createDataFrame(rows, "doc_id long, text string, shard string"), f"{scratch}/out", 500)
+    back = spark.read.parquet(f"{scratch}/out")
+    key = lambda row: tuple(map(str, row))
+    assert sorted(map(tuple, back.select("doc_id", "text", "shard").collect()), key=key) == sorted(rows, key=key)
+    assert back.select("_shard").distinct().count() > 3
