@@ -3,14 +3,14 @@ orphans and rule-based quarantine of samples."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorlake.functions.text import id_as_long
 from sensorlake.functions.time import DAY_MS, HOUR_MS, is_whole_hour
 from sensorlake.operators.common import is_valid_value, latest_by
-from sensorlake.operators.replies import in_window, latest_replies
-from sensorlake.operators.sequences import running_sum, with_previous
+from sensorlake.operators.replies import in_window, latest_replies, valid_samples
+from sensorlake.operators.sequences import latest_series_days, with_previous
 
 EXPECTED_HOURLY_SAMPLES = 24
 
@@ -132,24 +132,35 @@ def sample_validation(samples: DataFrame) -> DataFrame:
     return samples.withColumn("reason", reason).withColumn("accepted", reason.isNull())
 
 
-def stuck_sensor_runs(samples: DataFrame, min_length: int = 6) -> DataFrame:
+def stuck_sensor_runs(fetches: DataFrame, min_length: int = 6) -> DataFrame:
     """Runs of at least ``min_length`` hourly samples with exactly the same value.
 
-    A run starts at every valid sample that is not exactly one hour after
-    an equal previous valid sample; run ids are running counts of starts.
-    Both steps partition by series and day (see ``sequences``).
+    Runs are found inside each reply.  Of the short ones only the first and the
+    last of a day can go on in another, so these and the long ones are all that
+    is joined up across days.
     """
-    valid = samples.where(is_valid_value(F.col("value"))).select("series_id", "sample_ts",
-                                                                 "value")
-    prev = with_previous(valid, "series_id", "sample_ts", ["value"])
-    cont = ((F.col("sample_ts") - F.col("prev_sample_ts") == HOUR_MS)
-            & (F.col("value") == F.col("prev_value")))
-    starts = prev.withColumn("_new", F.when(cont, 0).otherwise(1))
-    runs = running_sum(starts, "series_id", "sample_ts", "_new", "_run")
+    days = latest_series_days(fetches, valid_samples(F.col("values"), F.col("run_date")))
+    sample = F.col("samples")
+
+    def goes_on(i: Column) -> Column:
+        return ((sample[i]["timestamp"] - sample[i - 1]["timestamp"] == HOUR_MS)
+                & (sample[i]["value"] == sample[i - 1]["value"]))
+
+    starts = F.filter(F.sequence(F.lit(0), F.size("samples") - 1), lambda i: F.when(i == 0, True).otherwise(~goes_on(i)))
+    ends = F.transform("starts", lambda s, k: F.coalesce(F.get("starts", k + 1), F.size("samples")) - 1)
+    runs = F.transform(F.arrays_zip("starts", "ends"), lambda r: F.struct(
+        sample[r["starts"]]["timestamp"].alias("run_start"), sample[r["ends"]]["timestamp"].alias("run_end"),
+        (r["ends"] - r["starts"] + 1).alias("n"), sample[r["starts"]]["value"].alias("value")))
+    open_or_long = F.filter("runs", lambda r, k: (r["n"] >= min_length) | (k == 0) | (k == F.size("runs") - 1))
+    parts = (days.withColumn("starts", starts).withColumn("ends", ends).select("series_id", runs.alias("runs"))
+             .select("series_id", F.inline(open_or_long)))
+    w = Window.partitionBy("series_id").orderBy("run_start")
+    same = (F.col("run_start") - F.lag("run_end").over(w) == HOUR_MS) & (F.col("value") == F.lag("value").over(w))
     return (
-        runs.groupBy("series_id", "_run").agg(
-            F.min("sample_ts").alias("run_start"), F.max("sample_ts").alias("run_end"),
-            F.count(F.lit(1)).alias("run_length"), F.first("value").alias("value"))
+        parts.withColumn("_new", F.when(same, 0).otherwise(1)).withColumn("_run", F.sum("_new").over(w))
+        .groupBy("series_id", "_run").agg(
+            F.min("run_start").alias("run_start"), F.max("run_end").alias("run_end"),
+            F.sum("n").alias("run_length"), F.first("value").alias("value"))
         .where(F.col("run_length") >= min_length)
         .select("series_id", "run_start", "run_end", "run_length", "value")
     )
