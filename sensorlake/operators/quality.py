@@ -10,7 +10,7 @@ from sensorlake.functions.text import id_as_long
 from sensorlake.functions.time import DAY_MS, HOUR_MS, is_whole_hour
 from sensorlake.operators.common import is_valid_value, latest_by
 from sensorlake.operators.replies import in_window, latest_replies, valid_samples
-from sensorlake.operators.sequences import latest_series_days, with_previous
+from sensorlake.operators.sequences import latest_series_days
 
 EXPECTED_HOURLY_SAMPLES = 24
 
@@ -166,21 +166,22 @@ def stuck_sensor_runs(fetches: DataFrame, min_length: int = 6) -> DataFrame:
     )
 
 
-def gap_islands(samples: DataFrame) -> DataFrame:
+def gap_islands(fetches: DataFrame) -> DataFrame:
     """Runs of missing whole hours between each series' first and last valid value.
 
     A valid value sits on a whole hour and is neither null nor NaN; each gap
     between consecutive valid hours is one island.
     """
-    hours = (samples.where(is_valid_value(F.col("value")) & is_whole_hour(F.col("sample_ts")))
-             .select("series_id", "sample_ts").distinct())
-    prev = with_previous(hours, "series_id", "sample_ts")
+    valid = F.filter(in_window(F.col("values"), F.col("run_date")),
+                     lambda s: is_valid_value(s["value"]) & is_whole_hour(s["timestamp"]))
+    days = latest_series_days(fetches, F.array_sort(F.array_distinct(F.transform(valid, lambda s: s["timestamp"]))))
+    hours = F.when(F.col("before").isNull(), F.col("samples")).otherwise(F.array_prepend("samples", F.col("before")))
+    gaps = F.filter(F.transform("hours", lambda h, i: F.struct(h.alias("start"), F.get("hours", i + 1).alias("end"))),
+                    lambda g: g["end"] - g["start"] > HOUR_MS)
     return (
-        prev.where(F.col("sample_ts") - F.col("prev_sample_ts") > HOUR_MS)
-        .select("series_id", (F.col("prev_sample_ts") + HOUR_MS).alias("gap_start"),
-                (F.col("sample_ts") - HOUR_MS).alias("gap_end"),
-                ((F.col("sample_ts") - F.col("prev_sample_ts")) / HOUR_MS - 1).cast("bigint")
-                .alias("hours"))
+        days.select("series_id", hours.alias("hours")).select("series_id", F.inline(gaps))
+        .select("series_id", (F.col("start") + HOUR_MS).alias("gap_start"), (F.col("end") - HOUR_MS).alias("gap_end"),
+                ((F.col("end") - F.col("start")) / HOUR_MS - 1).cast("bigint").alias("hours"))
     )
 
 
