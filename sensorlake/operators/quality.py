@@ -34,9 +34,14 @@ def series_completeness_daily(fetches: DataFrame) -> DataFrame:
 
 
 def all_deliveries(fetches: DataFrame) -> DataFrame:
-    """Every element of every reply with values: (series_id, run_date, fetched_at, pos, sample_ts, value)."""
+    """Every element of every reply with values: (series_id, run_date, fetched_at, pos, sample_ts, value).
+
+    Replies are dealt out by series before they become rows, so that what
+    compares the deliveries of one series needs no shuffle of samples.
+    """
     return (
-        fetches.where(F.col("values").isNotNull())
+        fetches.where(F.col("values").isNotNull()).select("series_id", "run_date", "fetched_at", "values")
+        .repartition("series_id")
         .select("series_id", "run_date", "fetched_at", F.posexplode("values").alias("pos", "s"))
         .select("series_id", "run_date", "fetched_at", "pos",
                 F.col("s.timestamp").alias("sample_ts"), F.col("s.value").alias("value"))
