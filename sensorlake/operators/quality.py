@@ -51,10 +51,19 @@ def all_deliveries(fetches: DataFrame) -> DataFrame:
 def duplicate_samples_report(fetches: DataFrame) -> DataFrame:
     """Samples delivered at least twice, with how many distinct values the deliveries carry.
 
-    Null counts as a value and NaN equals NaN.  Two partial aggregations:
-    first per (series, time, value), then per (series, time).
+    Null counts as a value and NaN equals NaN.  Only replies whose span of
+    time meets another's of the series, or that repeat a time themselves, can
+    hold such samples; all others are left out before samples become rows.
     """
-    per_value = all_deliveries(fetches).groupBy("series_id", "sample_ts", "value").agg(
+    times = F.col("values.timestamp")
+    spans = fetches.where(F.col("values").isNotNull()).select(
+        "series_id", "run_date", "fetched_at", "values", F.array_min(times).alias("_from"), F.array_max(times).alias("_to"),
+        (F.exists(times, lambda t: t.isNull()) | (F.size(F.array_distinct(times)) < F.size(times))).alias("_repeats"))
+    w = Window.partitionBy("series_id").orderBy("_from")
+    earlier = F.max("_to").over(w.rowsBetween(Window.unboundedPreceding, -1))
+    meeting = spans.withColumns({"_earlier": earlier, "_next": F.lead("_from").over(w)}).where(
+        F.col("_repeats") | (F.col("_earlier") >= F.col("_from")) | (F.col("_next") <= F.col("_to")))
+    per_value = all_deliveries(meeting).groupBy("series_id", "sample_ts", "value").agg(
         F.count(F.lit(1)).alias("n"), F.min("fetched_at").alias("first"),
         F.max("fetched_at").alias("last"))
     return (
